@@ -101,8 +101,9 @@ def display_json(raw: Column, v: Column, path: str) -> Column:
 
 
 # Inserts one space after every ',' and ':' that lies outside a string literal of a
-# compact JSON text. \G chains the matches so the scan never starts inside a string.
-_SEPARATOR_OUTSIDE_STRINGS = r'\G((?:"(?:[^"\\]|\\.)*"|[^",:])*)([,:])'
+# compact JSON text. \G chains the matches so the scan never starts inside a string;
+# possessive runs keep the matcher from recursing once per character on long texts.
+_SEPARATOR_OUTSIDE_STRINGS = r'\G((?:[^",:]++|"[^"\\]*+(?:\\.[^"\\]*+)*+")*+)([,:])'
 
 
 def spaced_json(compact: Column) -> Column:

@@ -50,13 +50,13 @@ def session_rows(events: DataFrame) -> DataFrame:
     counts) are taken once however many blocks an event has.
     """
     ev = events.where(F.col("session_id").isNotNull()).select(
-        "session_id", "org", "dev", "line_id", "ts", "event_type", "is_meta", "stop_reason",
+        "session_id", "org", "dev", "proj", "line_id", "ts", "event_type", "is_meta", "stop_reason",
         "input_tokens", "output_tokens", "blocks_v", "blocks_raw",
         F.when((F.col("event_type") == "user") & ~F.col("is_meta"), event_prompt(events)).alias("prompt"),
         F.when(F.col("event_type") == "user", has_erroring_result(F.col("blocks_v")))
         .otherwise(F.lit(False)).alias("erroring"),
     )
-    keep = ["session_id", "org", "dev", "line_id", "ts", "event_type", "is_meta", "stop_reason",
+    keep = ["session_id", "org", "dev", "proj", "line_id", "ts", "event_type", "is_meta", "stop_reason",
             "input_tokens", "output_tokens", "prompt", "erroring"]
     rows = explode_blocks(ev, keep=keep, outer=True)
     assistant = F.col("event_type") == "assistant"
@@ -105,6 +105,7 @@ def session_profile(events: DataFrame, self_pattern: str = SELF_REVIEW_PATTERN)
     agg = rows.groupBy("session_id").agg(
         F.min("org").alias("org"),
         F.min("dev").alias("dev"),
+        F.min("proj").alias("proj"),
         F.count_if(ev_row).alias("events"),
         F.count_if(F.col("is_tool_use")).alias("tool_calls"),
         F.count_distinct(F.when(F.col("is_tool_use"), F.col("tool_name"))).alias("tool_diversity"),
@@ -125,7 +126,7 @@ def session_profile(events: DataFrame, self_pattern: str = SELF_REVIEW_PATTERN)
         last_event.alias("_last"),
     )
     return agg.select(
-        "session_id", "org", "dev", "events", "tool_calls", "tool_diversity", "errors",
+        "session_id", "org", "dev", "proj", "events", "tool_calls", "tool_diversity", "errors",
         F.transform("_classes", lambda x: x["error_class"]).alias("error_classes"),
         "peak_input_tokens", "output_tokens",
         (F.col("peak_input_tokens") + F.col("output_tokens")).alias("total_tokens"),

@@ -106,19 +106,15 @@ def tenant_top_sessions(spark: SparkSession, folder: str, as_of: str | None = No
 def compact_session_row(spark: SparkSession, folder: str, org: str | None = None,
                         as_of: str | None = None, window: str = "7d", limit: int = 50,
                         k: int = 10, events_since: str = "30d") -> DataFrame:
-    """The compact record of each ranked session after the top ``k``, for the summary prompt.
+    """The compact record of each ranked session after the top ``k``, for the summary prompt."""
+    from sessionscope.plans.prompts import rest_compact_rows
 
-    Measures are taken over each session's events in the ``events_since`` look-back.
-    """
     lines = transcript_lines(spark, folder)
     org = org or largest_tenant(lines)
     as_of = as_of or lake_as_of(lines)
-    ranked = ranked_sessions(lines, org, as_of, window, limit)
-    rest = ranked.where(F.col("rank") > k).select("session_id")
-    restricted = restrict_events(lines.where(F.col("org") == F.lit(org)), rest, as_of, events_since)
-    profile = ops.session_profile(restricted)
-    histogram = ops.tool_histogram(restricted)
-    return ops.compact_rows(profile, histogram)
+    compact = rest_compact_rows(lines, org, as_of, window, limit, k, events_since)
+    return compact.select("session_id", "first_prompt", "started_at", "tools", "error_classes",
+                          "digest", "last_text", "outcome")
 
 
 def restrict_events(lines: DataFrame, session_ids: DataFrame, as_of: str, events_since: str = "30d") -> DataFrame:
