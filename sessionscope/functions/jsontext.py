@@ -13,6 +13,7 @@ import re
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
 from sessionscope.functions.text import strip_ws
@@ -63,7 +64,7 @@ def embedded_object(text: str) -> str | None:
     return first_balanced_object(text, 0)
 
 
-@pandas_udf("string")
+@pandas_udf(T.StringType())
 def _embedded_object_udf(texts: pd.Series) -> pd.Series:
     return texts.map(lambda t: None if t is None else embedded_object(t))
 
