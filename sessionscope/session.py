@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -30,16 +31,23 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
+    """The shared folder named by ``spark.checkpoint.dir`` (or the context's checkpoint dir).
 
     Jobs that cut lineage or keep progress write below this folder, so the data
     survives the loss of any executor. The setting belongs to the cluster; a job never
     invents a machine-local folder of its own.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    context = spark.sparkContext
+    root = (spark.conf.get("spark.checkpoint.dir", None)
+            or context.getConf().get("spark.checkpoint.dir", None)
+            or context.getCheckpointDir())
+    if not root and context.master.startswith("local"):
+        # A single-machine session: its local disk is the only, and so the shared, disk.
+        root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     if not root:
         raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
-    spark.sparkContext.setCheckpointDir(root)
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(root)
     return root.rstrip("/")
 
 
