@@ -216,6 +216,7 @@ def full_analysis_run(spark: SparkSession, folder: str, org: str | None = None,
     from sessionscope.plans import answers as ap
     from sessionscope.plans import prompts as pp
     from sessionscope.plans.common import lake_as_of, largest_tenant, transcript_lines
+    from sessionscope.plans.sessions import ranked_sessions
 
     timings: dict[str, float] = {}
     base = run_folder(spark, "run")
@@ -225,8 +226,11 @@ def full_analysis_run(spark: SparkSession, folder: str, org: str | None = None,
     sources = cand.strategy_sources(strategy, use_clusters, True)
 
     start = time.monotonic()
-    bundle = pp.top_k_bundle_prompt(spark, folder, org=org, as_of=as_of, window=window, limit=limit, k=k)
-    digests = pp.rest_digest_prompts(spark, folder, org=org, as_of=as_of, window=window, limit=limit, k=k)
+    ranked = ranked_sessions(lines, org, as_of, window, limit)
+    bundle = pp.top_k_bundle_prompt(spark, folder, org=org, as_of=as_of, window=window, limit=limit, k=k,
+                                    ranked=ranked)
+    digests = pp.rest_digest_prompts(spark, folder, org=org, as_of=as_of, window=window, limit=limit, k=k,
+                                     ranked=ranked)
     prompts = bundle.select(*pp.PROMPT_COLUMNS).unionByName(digests.select(*pp.PROMPT_COLUMNS))
     prompts.write.parquet(f"{base}/prompts")
     prompts = spark.read.parquet(f"{base}/prompts")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sessionscope.operators import sessions as ops
+from sessionscope.session import materialise
 from sessionscope.plans.common import lake_as_of, largest_tenant, transcript_lines
 from sessionscope.sources.transcripts import events, in_window
 
@@ -77,7 +78,7 @@ def ranked_sessions(lines: DataFrame, org: str, as_of: str, window: str = "7d",
                     self_pattern: str = ops.SELF_REVIEW_PATTERN) -> DataFrame:
     """One tenant's recent sessions ranked by interestingness, self-review sessions dropped."""
     scoped = events(lines.where(F.col("org") == F.lit(org))).where(in_window(as_of, window))
-    return ops.rank_sessions(scoped, limit=limit, self_pattern=self_pattern)
+    return materialise(ops.rank_sessions(scoped, limit=limit, self_pattern=self_pattern))
 
 
 def session_ranking_run(spark: SparkSession, folder: str, org: str | None = None,

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
@@ -54,3 +54,13 @@ def checkpoint_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, purpose: str) -> str:
     """A fresh folder below the checkpoint root for one run of one job."""
     return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def materialise(df: DataFrame) -> DataFrame:
+    """Compute a frame once and cut its lineage with a reliable checkpoint.
+
+    Used for small, bounded intermediates that several later stages read (a ranking,
+    the turns of the top sessions), so their plans are not re-run by every consumer.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
