@@ -1,3 +1,28 @@
-"""DuckDB statements of query results, loaded from the ``.sql`` files beside the jobs."""
+"""DuckDB statements of query results, kept as ``.sql`` files beside the jobs.
 
-ORACLES: dict[str, str] = {}
+Each file states one query's result in DuckDB SQL over the lake's tables registered as
+views under their own names. Files that start with ``-- continues transcript_events.sql``
+continue the WITH clause of that shared file, which states how lines become events and
+content blocks.
+"""
+
+from __future__ import annotations
+
+from pathlib import Path
+
+SQL_DIR = Path(__file__).parent / "plans" / "sql"
+SHARED = "transcript_events"
+CONTINUES = f"-- continues {SHARED}.sql"
+
+
+def oracle_sql(name: str) -> str:
+    """The complete DuckDB statement for query ``name``."""
+    body = (SQL_DIR / f"{name}.sql").read_text()
+    if body.startswith(CONTINUES):
+        return (SQL_DIR / f"{SHARED}.sql").read_text() + "\n" + body
+    return body
+
+
+def oracle_names() -> list[str]:
+    """Names of all queries that have a DuckDB statement."""
+    return sorted(p.stem for p in SQL_DIR.glob("*.sql") if p.stem != SHARED)
