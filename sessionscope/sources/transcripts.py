@@ -40,7 +40,9 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     as VARIANT elements and as raw JSON texts, for native arrays and for strings holding
     the JSON text of an array).
     """
-    parsed = lines.withColumn("v", F.try_parse_json("line"))
+    # The parse sits in a one-element generator: filters on its result cannot be pushed
+    # below it, so each line is parsed exactly once however many fields read it.
+    parsed = lines.select(*lines.columns, F.explode(F.array(F.try_parse_json("line"))).alias("v"))
     v = F.col("v")
     content_v = vget(v, "$.message.content")
     content_kind = vkind(content_v)
@@ -61,7 +63,9 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         (content_kind == "ARRAY").alias("_native_array"),
         content_str.alias("content_str"),
     )
-    text_array_v = F.try_parse_json(F.col("content_str"))
+    parsed = parsed.select(*parsed.columns,
+                           F.explode(F.array(F.try_parse_json(F.col("content_str")))).alias("_text_v"))
+    text_array_v = F.col("_text_v")
     is_text_array = (F.col("content_str").rlike(_JSON_ARRAY_START)
                      & F.try_variant_get(text_array_v, "$", "array<variant>").isNotNull())
     blocks_v = (F.when(F.col("_native_array"), F.try_variant_get(content_v, "$", "array<variant>"))
@@ -74,7 +78,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
                         F.col("usage_input") + F.col("usage_cache_creation") + F.col("usage_cache_read"))
             .withColumn("blocks_v", blocks_v)
             .withColumn("blocks_raw", blocks_raw)
-            .drop("_native_array", "usage_input", "usage_cache_creation", "usage_cache_read"))
+            .drop("_native_array", "_text_v", "usage_input", "usage_cache_creation", "usage_cache_read"))
 
 
 def events(lines: DataFrame) -> DataFrame:
