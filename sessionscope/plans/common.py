@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sessionscope.sources.transcripts import events
-from sessionscope.tables import read_table
+from sessionscope.tables import read_table, spread_scan
 
 
 def transcript_lines(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "transcript_lines")
+    """The transcript lines, spread over the session's cores when the scan is small."""
+    return spread_scan(read_table(spark, folder, "transcript_lines"))
 
 
 def transcript_events(spark: SparkSession, folder: str) -> DataFrame:

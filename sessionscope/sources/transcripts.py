@@ -15,7 +15,7 @@ from __future__ import annotations
 import re
 from datetime import datetime, timedelta, timezone
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from sessionscope.functions.variants import vbigint, vget, vkind, vstr, vtrue
@@ -114,7 +114,8 @@ def ingest_bronze(lines: DataFrame, events_path: str, quarantine_path: str,
     """Write the typed event table and the quarantine of malformed lines.
 
     Both outputs are partitioned by ``org`` so a tenant read touches one directory.
-    Returns the counts of written events and quarantined lines.
+    Returns the counts of written events and quarantined lines, observed while writing
+    (no second pass; an empty quarantine writes no data files).
     """
     parsed = parse_lines(lines)
     good = parsed.where(F.col("is_event")).select(
@@ -122,12 +123,12 @@ def ingest_bronze(lines: DataFrame, events_path: str, quarantine_path: str,
         "stop_reason", message_json(parsed).alias("message_json"))
     bad = parsed.where(~F.col("is_event")).select(
         "line_id", "org", "dev", "proj", "file_name", "line_no", "line")
+    good_seen, bad_seen = Observation("events"), Observation("malformed")
+    good = good.observe(good_seen, F.count(F.lit(1)).alias("rows"))
+    bad = bad.observe(bad_seen, F.count(F.lit(1)).alias("rows"))
     good.write.mode(mode).partitionBy("org").parquet(events_path)
     bad.write.mode(mode).partitionBy("org").parquet(quarantine_path)
-    spark = lines.sparkSession
-    written = spark.read.parquet(events_path).count()
-    malformed = spark.read.parquet(quarantine_path).count()
-    return {"events": written, "malformed": malformed}
+    return {"events": int(good_seen.get["rows"]), "malformed": int(bad_seen.get["rows"])}
 
 
 OWNER_PATTERN = r"^[a-z0-9][a-z0-9-]{0,38}$"

@@ -8,3 +8,19 @@ from pyspark.sql import DataFrame, SparkSession
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read ``<folder>/<name>.parquet``."""
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+
+
+def spread_scan(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer splits than the session has cores.
+
+    A Parquet split is at least one row group; a small table written as one row group
+    is read by a single task, and every per-line parse and regular expression after it
+    runs on one core. Such a scan is re-dealt round-robin over the default parallelism.
+    A lake at cluster scale yields far more splits than cores and is left as it is, so
+    this costs nothing there. Filters and column pruning still reach the scan below the
+    exchange.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
