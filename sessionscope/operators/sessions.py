@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sessionscope.functions.text import truncate_marked
+from sessionscope.operators import sequences as seq
 from sessionscope.operators.blocks import (error_class_of, event_prompt, explode_blocks,
                                            fingerprint_of, has_erroring_result)
 
@@ -75,25 +76,43 @@ def session_rows(events: DataFrame) -> DataFrame:
     )
 
 
-def _loop_flag() -> Column:
+def _loop_flag(partition: list[str]) -> Column:
     """The window of 4 actions starting here has one action at least 3 times."""
-    w = Window.partitionBy("session_id", "is_tool_use").orderBy("ord")
+    w = Window.partitionBy(*partition, "is_tool_use").orderBy("ord")
     a = F.col("action")
     b, c, d = (F.lead("action", k).over(w) for k in (1, 2, 3))
-    some_thrice = ((a == b) & (a == c)) | ((a == b) & (a == d)) | ((a == c) & (a == d)) | ((b == c) & (b == d))
-    return F.coalesce(F.col("is_tool_use") & d.isNotNull() & some_thrice, F.lit(False))
+    return F.coalesce(F.col("is_tool_use") & d.isNotNull() & seq.some_item_thrice(a, b, c, d), F.lit(False))
 
 
-def session_profile(events: DataFrame, self_pattern: str = SELF_REVIEW_PATTERN) -> DataFrame:
+def session_profile(events: DataFrame, self_pattern: str = SELF_REVIEW_PATTERN,
+                    chunks: int | None = None) -> DataFrame:
     """Every per-session measure in one aggregate: counts, tokens, times, first prompt,
-    last text, error classes, retry loops, thinking digest parts and outcome."""
-    rows = session_rows(events).repartition("session_id")
+    last text, error classes, retry loops, thinking digest parts and outcome.
+
+    ``chunks`` (default: the session setting ``sessionscope.sessionChunks``) splits the
+    ordered rows of every session into range chunks so that no session is held by one
+    task; ``0`` keeps each session in one task behind a single hash exchange, the
+    cheaper plan when every session is small.
+    """
+    rows = session_rows(events)
+    n = seq.chunk_count(events) if chunks is None else (chunks or None)
+    if n is None:
+        part = ["session_id"]
+        local = rows.repartition("session_id")
+    else:
+        part = ["session_id", "_chunk"]
+        local = seq.range_chunks(rows, "session_id", "ord", n)
     has_class = F.col("error_class").isNotNull()
-    w_class = Window.partitionBy("session_id", has_class).orderBy("ord")
-    w_last = Window.partitionBy("session_id", "is_event_row").orderBy(F.col("ord").desc())
-    rows = rows.select(
+    w_class = Window.partitionBy(*part, has_class).orderBy("ord")
+    w_last = Window.partitionBy(*part, "is_event_row").orderBy(F.col("ord").desc())
+    w_act = Window.partitionBy(*part, "is_tool_use").orderBy("ord")
+    w_act_all = Window.partitionBy(*part, "is_tool_use")
+    edge = F.when(F.col("is_tool_use"), seq.edge_item(
+        "ord", "action", F.row_number().over(w_act), F.count(F.lit(1)).over(w_act_all))) if n else F.lit(None)
+    local = local.select(
         "*",
-        _loop_flag().alias("is_loop"),
+        _loop_flag(part).alias("is_loop"),
+        edge.alias("_edge"),
         F.when(has_class, F.row_number().over(w_class)).alias("class_rank"),
         F.when(F.col("is_event_row"), F.row_number().over(w_last)).alias("rank_from_end"),
     )
@@ -102,7 +121,8 @@ def session_profile(events: DataFrame, self_pattern: str = SELF_REVIEW_PATTERN)
     thinking_ord = F.when(assistant & (F.col("thinking") != ""), F.col("ord"))
     text_ord = F.when(assistant & F.col("text").isNotNull(), F.col("ord"))
     last_event = F.max_by(F.struct("event_type", "is_meta", "stop_reason"), F.when(ev_row, F.col("ord")))
-    agg = rows.groupBy("session_id").agg(
+    erroring_user = (F.col("event_type") == "user") & F.col("erroring")
+    agg = local.groupBy("session_id").agg(
         F.min("org").alias("org"),
         F.min("dev").alias("dev"),
         F.min("proj").alias("proj"),
@@ -120,22 +140,30 @@ def session_profile(events: DataFrame, self_pattern: str = SELF_REVIEW_PATTERN)
         F.max_by("text", text_ord).alias("_last_text"),
         F.min_by("thinking", thinking_ord).alias("first_thinking"),
         F.max_by("thinking", thinking_ord).alias("last_thinking"),
-        F.count_if(F.col("is_loop")).alias("retry_loops"),
-        F.count_if(ev_row & (F.col("rank_from_end") <= 3) & (F.col("event_type") == "user")
-                   & F.col("erroring")).alias("_erroring_tail"),
+        F.count_if(F.col("is_loop")).alias("_inner_loops"),
+        F.array_sort(F.collect_list(F.when(ev_row & (F.col("rank_from_end") <= 3), F.struct(
+            "ord", F.coalesce(erroring_user, F.lit(False)).alias("erroring"))))).alias("_tail"),
         last_event.alias("_last"),
+        *([F.collect_list("_edge").alias("_edges"), F.max("_chunk").alias("_last_chunk")] if n else []),
     )
+    if n is None:
+        agg = agg.withColumn("retry_loops", F.col("_inner_loops"))
+    else:
+        agg = agg.withColumn("retry_loops", F.col("_inner_loops")
+                             + seq.edge_windows(F.col("_edges"), F.col("_last_chunk")))
+    last_three = F.slice(F.reverse(F.col("_tail")), 1, 3)
+    erroring_tail = F.size(F.filter(last_three, lambda x: x["erroring"]))
     return agg.select(
         "session_id", "org", "dev", "proj", "events", "tool_calls", "tool_diversity", "errors",
-        F.transform("_classes", lambda x: x["error_class"]).alias("error_classes"),
+        F.transform(F.slice("_classes", 1, 5), lambda x: x["error_class"]).alias("error_classes"),
         "peak_input_tokens", "output_tokens",
         (F.col("peak_input_tokens") + F.col("output_tokens")).alias("total_tokens"),
         "started_at", "ended_at", "first_prompt",
         F.coalesce(F.col("_last_text"), F.lit("")).alias("last_text"),
         "first_thinking", "last_thinking",
         F.col("tool_calls").alias("actions"),
-        "retry_loops",
-        outcome_of(F.col("events"), F.col("_erroring_tail"), F.col("_last")).alias("outcome"),
+        F.col("retry_loops").cast("long").alias("retry_loops"),
+        outcome_of(F.col("events"), erroring_tail, F.col("_last")).alias("outcome"),
         self_reference(F.col("first_prompt"), self_pattern).alias("self_ref"),
     )
 
@@ -244,12 +272,28 @@ def event_order(events: DataFrame) -> DataFrame:
     """Position of each event in its session and seconds since the previous event."""
     ev = events.where(F.col("session_id").isNotNull()).select(
         "line_id", "session_id", "ts", order_key(pos=None).alias("ord"))
-    w = Window.partitionBy("session_id").orderBy("ord")
-    prev = F.lag("ts").over(w)
-    return ev.select(
+    n = seq.chunk_count(events)
+    if n is None:
+        w = Window.partitionBy("session_id").orderBy("ord")
+        ordered = ev.select("*", F.row_number().over(w).alias("seq"), F.lag("ts").over(w).alias("prev_ts"))
+    else:
+        chunked = seq.range_chunks(ev, "session_id", "ord", n, shared=True)
+        numbered = seq.running_sum(chunked, "session_id", "ord", F.lit(1), "seq")
+        w = Window.partitionBy("session_id", "_chunk").orderBy("ord")
+        # The event before a chunk's first one is the last event of the key's previous chunk.
+        spanning = seq.spanning_keys(chunked, "session_id").select("session_id")
+        chunk_last = (chunked.join(F.broadcast(spanning), "session_id", "left_semi")
+                      .groupBy("session_id", "_chunk").agg(F.max_by("ts", "ord").alias("_last_ts")))
+        carried = chunk_last.select(
+            "session_id", (F.lead("_chunk").over(Window.partitionBy("session_id").orderBy("_chunk"))).alias("_chunk"),
+            "_last_ts").where(F.col("_chunk").isNotNull())
+        ordered = (numbered.select("*", F.lag("ts").over(w).alias("_lag"), F.row_number().over(w).alias("_i"))
+                   .join(F.broadcast(carried), ["session_id", "_chunk"], "left")
+                   .withColumn("prev_ts", F.when(F.col("_i") == 1, F.col("_last_ts")).otherwise(F.col("_lag"))))
+    return ordered.select(
         "line_id", "session_id",
-        F.row_number().over(w).cast("int").alias("seq"),
-        ((F.unix_micros(F.col("ts")) - F.unix_micros(prev)) / F.lit(1_000_000.0)).alias("prev_gap_s"),
+        F.col("seq").cast("int").alias("seq"),
+        ((F.unix_micros(F.col("ts")) - F.unix_micros(F.col("prev_ts"))) / F.lit(1_000_000.0)).alias("prev_gap_s"),
         "ts",
     )
 
