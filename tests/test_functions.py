@@ -37,6 +37,7 @@ def test_owner_scope_fails_closed():
 
 
 def test_identity_hash(spark):
+    # A made-up address on the reserved example domain.
     assert sha16_text("alice@example.com\n") == "ff8d9819fc0e12bf"
     assert one(spark, sha16(F.col("v")), "alice@example.com\n") == "ff8d9819fc0e12bf"
 

@@ -1,4 +1,5 @@
-"""Issue bodies, the idempotent outbox and the denylist scan."""
+"""Issue bodies, the idempotent outbox and the denylist scan. Issues, bodies and
+denylist patterns are made up for the test."""
 
 from __future__ import annotations
 

@@ -1,4 +1,5 @@
-"""Per-session measures on small hand-made sessions, odd rows included."""
+"""Per-session measures on small hand-made sessions, odd rows included. The sessions
+and their prompts are made up for the test."""
 
 from __future__ import annotations
 
