@@ -23,16 +23,41 @@ ENTITIES: list[tuple[str, str]] = [
 ]
 
 
+# Literal text every match of an entity contains, lower-cased (matching is case-insensitive).
+ANCHORS: dict[str, list[str]] = {
+    "EMAIL_ADDRESS": ["@"],
+    "JWT": ["eyj"],
+    "ANTHROPIC_KEY": ["sk-ant-"],
+    "GH_PAT": ["ghp_", "gh_pat_", "gho_", "ghu_", "ghs_", "ghr_"],
+    "GCS_HMAC": ["goog1e"],
+    "AWS_KEY": ["akia"],
+}
+
+
 def _ci(pattern: str) -> str:
     return "(?i)" + pattern
 
 
+def may_hold(text: Column, entities: list[tuple[str, str]] = ENTITIES) -> Column:
+    """False when the text holds none of the entities' anchors, so no pattern can match.
+
+    A few substring tests on the lower-cased text are far cheaper than the patterns; most
+    texts hold no anchor and skip every regular expression.
+    """
+    lowered = F.lower(text)
+    anchors = [a for name, _ in entities for a in ANCHORS[name]]
+    test = F.lit(False)
+    for anchor in anchors:
+        test = test | lowered.contains(anchor)
+    return F.coalesce(test, F.lit(False))
+
+
 def redact(text: Column, entities: list[tuple[str, str]] = ENTITIES) -> Column:
     """Replace every entity match by ``<NAME>``; NULL and empty texts stay as they are."""
     out = text
     for name, pattern in entities:
         out = F.regexp_replace(out, _ci(pattern), f"<{name}>")
-    return out
+    return F.when(may_hold(text, entities), out).otherwise(text)
 
 
 def match_count(text: Column, pattern: str) -> Column:
@@ -42,4 +67,5 @@ def match_count(text: Column, pattern: str) -> Column:
 
 def entity_counts(text: Column, entities: list[tuple[str, str]] = ENTITIES) -> dict[str, Column]:
     """Per-entity raw match counts of a text (nested matches count for each entity)."""
-    return {name: match_count(text, pattern) for name, pattern in entities}
+    return {name: F.when(may_hold(text, [(name, pattern)]), match_count(text, pattern)).otherwise(F.lit(0))
+            for name, pattern in entities}
