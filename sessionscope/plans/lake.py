@@ -11,23 +11,23 @@ from sessionscope.functions.text import strip_ws
 from sessionscope.operators import blocks as blk
 from sessionscope.plans.common import lake_as_of, transcript_lines
 from sessionscope.session import run_folder
-from sessionscope.sources.transcripts import (OWNER_PATTERN, events, in_window, ingest_bronze,
+from sessionscope.sources.transcripts import (OWNER_PATTERN, event_table, events, in_window, ingest_bronze,
                                               parse_lines, tenant_lines)
 
 FILE_KEY = ["org", "dev", "proj", "file_name"]
 
 
 def lake_ingest_bronze(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
-    """Write the typed event table and the quarantine, then read the event table back.
+    """Write the typed event table and the quarantine in one pass, then read the event
+    table back.
 
-    ``target`` defaults to a fresh folder below the session's checkpoint root. The count
-    of malformed lines is kept on the returned frame's ``ingest_counts`` attribute.
+    ``target`` defaults to a fresh folder below the session's checkpoint root. The counts
+    of events and malformed lines are kept on the returned frame's ``ingest_counts``
+    attribute.
     """
     target = target or run_folder(spark, "bronze")
-    counts = ingest_bronze(transcript_lines(spark, folder), f"{target}/events", f"{target}/quarantine")
-    table = spark.read.parquet(f"{target}/events").select(
-        "line_id", "org", "dev", "proj", "session_id", "event_type", "ts", "is_meta",
-        "stop_reason", "message_json")
+    counts = ingest_bronze(transcript_lines(spark, folder), target)
+    table = event_table(spark, target)
     table.ingest_counts = counts
     return table
 

@@ -109,26 +109,53 @@ def bronze_events(lines: DataFrame) -> DataFrame:
         "stop_reason", message_json(parsed).alias("message_json"))
 
 
-def ingest_bronze(lines: DataFrame, events_path: str, quarantine_path: str,
-                  mode: str = "overwrite") -> dict:
-    """Write the typed event table and the quarantine of malformed lines.
+EVENT_COLUMNS = ["line_id", "org", "dev", "proj", "session_id", "event_type", "ts", "is_meta",
+                 "stop_reason", "message_json"]
+QUARANTINE_COLUMNS = ["line_id", "org", "dev", "proj", "file_name", "line_no", "line"]
 
-    Both outputs are partitioned by ``org`` so a tenant read touches one directory.
-    Returns the counts of written events and quarantined lines, observed while writing
-    (no second pass; an empty quarantine writes no data files).
+
+def ingest_bronze(lines: DataFrame, target: str, mode: str = "overwrite") -> dict:
+    """Write the typed event table and the quarantine of malformed lines in one pass.
+
+    One write, partitioned by ``kind`` (``event`` or ``malformed``) and ``org``, so each
+    line is parsed once and a tenant read touches one directory. Events are read from
+    ``<target>/kind=event`` and malformed lines from ``<target>/kind=malformed`` (see
+    ``event_table`` and ``quarantine_table``). Returns the counts of both, observed while
+    writing, and the two folders.
     """
     parsed = parse_lines(lines)
-    good = parsed.where(F.col("is_event")).select(
-        "line_id", "org", "dev", "proj", "session_id", "event_type", "ts", "is_meta",
-        "stop_reason", message_json(parsed).alias("message_json"))
-    bad = parsed.where(~F.col("is_event")).select(
-        "line_id", "org", "dev", "proj", "file_name", "line_no", "line")
-    good_seen, bad_seen = Observation("events"), Observation("malformed")
-    good = good.observe(good_seen, F.count(F.lit(1)).alias("rows"))
-    bad = bad.observe(bad_seen, F.count(F.lit(1)).alias("rows"))
-    good.write.mode(mode).partitionBy("org").parquet(events_path)
-    bad.write.mode(mode).partitionBy("org").parquet(quarantine_path)
-    return {"events": int(good_seen.get["rows"]), "malformed": int(bad_seen.get["rows"])}
+    event = F.col("is_event")
+    only_event = {"session_id", "event_type", "ts", "is_meta", "stop_reason"}
+    columns = [F.col(c) for c in ["line_id", "org", "dev", "proj"]]
+    columns += [F.when(event, F.col(c)).alias(c) for c in EVENT_COLUMNS if c in only_event]
+    columns.append(F.when(event, message_json(parsed)).alias("message_json"))
+    columns += [F.when(~event, F.col(c)).alias(c) for c in ["file_name", "line_no", "line"]]
+    columns.append(F.when(event, F.lit("event")).otherwise(F.lit("malformed")).alias("kind"))
+    seen = Observation("ingest")
+    out = parsed.select(*columns).observe(
+        seen, F.count_if(F.col("kind") == "event").alias("events"),
+        F.count_if(F.col("kind") == "malformed").alias("malformed"))
+    out.write.mode(mode).partitionBy("kind", "org").parquet(target)
+    counts = seen.get
+    return {"events": int(counts["events"]), "malformed": int(counts["malformed"]),
+            "events_path": f"{target}/kind=event", "quarantine_path": f"{target}/kind=malformed"}
+
+
+def event_table(spark, target: str) -> DataFrame:
+    """The typed event table written by ``ingest_bronze`` below ``target``."""
+    return spark.read.parquet(f"{target}/kind=event").select(*EVENT_COLUMNS)
+
+
+def quarantine_table(spark, target: str) -> DataFrame:
+    """The malformed lines written by ``ingest_bronze`` below ``target`` (empty if none)."""
+    path = f"{target}/kind=malformed"
+    try:
+        return spark.read.parquet(path).select(*QUARANTINE_COLUMNS)
+    except Exception as exc:
+        if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
+            return spark.createDataFrame([], "line_id bigint, org string, dev string, proj string, "
+                                             "file_name string, line_no bigint, line string")
+        raise
 
 
 OWNER_PATTERN = r"^[a-z0-9][a-z0-9-]{0,38}$"
