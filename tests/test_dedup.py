@@ -75,3 +75,19 @@ def test_approx_pairs_have_no_false_pairs_and_find_close_ones(spark):
     found = {(p.session_id, p.number) for p in pairs}
     assert found <= truth
     assert len(found) >= 0.95 * len(truth)
+
+
+def test_containment_by_substrings_matches_the_automaton(spark):
+    # Made-up findings and issue titles, odd cases included: Cyrillic, an id inside a
+    # longer word, a title equal to the needle, an empty title and a missing one.
+    cands = spark.createDataFrame([
+        ("r", 0, "Flaky Retry", "retry-loop"), ("r", 1, "Ошибка сети", "net-err"),
+        ("r", 2, "nothing here", "zz-none"), ("r", 3, "", "build"), ("r", 4, "x", "y")],
+        "run_key string, position int, title string, pattern_id string")
+    titles = spark.createDataFrame([("a flaky retry in CI",), ("ОШИБКА СЕТИ при сборке",), ("rebuild cache",),
+                                    ("",), (None,), ("x",)], "title string")
+    key = ["run_key", "position"]
+    by_automaton = sorted(dd.containment_hits(cands, key, titles).collect())
+    by_substrings = sorted(dd.containment_hits(cands, key, titles, max_patterns=0).collect())
+    assert by_substrings == by_automaton
+    assert [r.position for r in by_automaton] == [0, 1, 3, 4]
