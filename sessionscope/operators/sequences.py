@@ -97,16 +97,21 @@ def edge_item(order: str, item: str, index: Column, count: Column) -> Column:
         (index > count - 3).alias("tail")))
 
 
-def edge_windows(edges: Column, last_chunk: Column) -> Column:
+def sorted_edges(edges: Column) -> Column:
+    """The collected ``edge_item`` values, each once, in order."""
+    return F.array_sort(F.array_distinct(edges))
+
+
+def edge_windows(l: Column, last_chunk: Column) -> Column:
     """Four-item windows that a chunk edge cuts, where one item occurs at least three times.
 
-    ``edges`` is the key's collected ``edge_item`` values (first and last three items of
-    each chunk; a chunk with fewer items gives all of them). A window starts at one of the
+    ``l`` is the key's ``sorted_edges`` (first and last three items of each chunk; a chunk
+    with fewer items gives all of them), best a column of its own so that it is sorted
+    once rather than at every element access. A window starts at one of the
     last three items of a chunk that is not the key's last and runs into later chunks;
     within the sorted edge items, its next three items are the true next three. Windows
     inside a chunk are counted by the caller with ``lead``.
     """
-    l = F.array_sort(F.array_distinct(edges))
     last = F.size(l) - 1
     starts = F.filter(F.sequence(F.lit(0), F.greatest(last, F.lit(0))), lambda i: (
         (i + 3 <= last) & l[i]["tail"] & (l[i]["c"] < last_chunk)

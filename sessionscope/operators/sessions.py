@@ -149,8 +149,9 @@ def session_profile(events: DataFrame, self_pattern: str = SELF_REVIEW_PATTERN,
     if n is None:
         agg = agg.withColumn("retry_loops", F.col("_inner_loops"))
     else:
-        agg = agg.withColumn("retry_loops", F.col("_inner_loops")
-                             + seq.edge_windows(F.col("_edges"), F.col("_last_chunk")))
+        agg = (agg.withColumn("_edge_list", seq.sorted_edges(F.col("_edges")))
+               .withColumn("retry_loops", F.col("_inner_loops")
+                           + seq.edge_windows(F.col("_edge_list"), F.col("_last_chunk"))))
     last_three = F.slice(F.reverse(F.col("_tail")), 1, 3)
     erroring_tail = F.size(F.filter(last_three, lambda x: x["erroring"]))
     return agg.select(
