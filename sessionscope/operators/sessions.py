@@ -5,10 +5,13 @@ blocks follow their array position. That order is the struct ``ord`` below, so `
 ``min_by`` and window orderings all agree on it.
 
 Plan shape: events and blocks are projected to a narrow row (one per block, one per event
-without blocks), hash-partitioned once on ``session_id``; every window (retry-loop frames,
-error-class ranks, last events) is partitioned by ``session_id`` plus a flag, so it reuses
-that partitioning, and the final aggregate runs without another exchange. Windows only
-sort inside a partition and spill, so a long session costs sort time, not memory.
+without blocks). By default these rows are range-partitioned on ``(session_id, ord)`` into
+chunks (``operators.sequences``): every window (retry-loop frames, error-class ranks, last
+events) runs per session and chunk, the aggregate is partial per chunk and final per
+session, and the few rows that cross a chunk edge travel through the aggregate. So no task
+holds a whole session. With ``sessionscope.sessionChunks`` set to ``off`` the rows are
+hash-partitioned once on ``session_id`` instead and the windows and the aggregate reuse
+that partitioning.
 """
 
 from __future__ import annotations
