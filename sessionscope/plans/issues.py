@@ -227,10 +227,11 @@ def full_analysis_run(spark: SparkSession, folder: str, org: str | None = None,
 
     start = time.monotonic()
     ranked = ranked_sessions(lines, org, as_of, window, limit)
+    ranked_events = pp.ranked_session_events(lines, org, ranked)
     bundle = pp.top_k_bundle_prompt(spark, folder, org=org, as_of=as_of, window=window, limit=limit, k=k,
-                                    ranked=ranked)
+                                    ranked=ranked, ranked_events=ranked_events)
     digests = pp.rest_digest_prompts(spark, folder, org=org, as_of=as_of, window=window, limit=limit, k=k,
-                                     ranked=ranked)
+                                     ranked=ranked, ranked_events=ranked_events)
     prompts = bundle.select(*pp.PROMPT_COLUMNS).unionByName(digests.select(*pp.PROMPT_COLUMNS))
     prompts.write.parquet(f"{base}/prompts")
     prompts = spark.read.parquet(f"{base}/prompts")
