@@ -172,6 +172,24 @@ def session_profile(events: DataFrame, self_pattern: str = SELF_REVIEW_PATTERN,
     )
 
 
+def session_totals(events: DataFrame) -> DataFrame:
+    """Dev, project, start, tokens and errors per session: the plain aggregates of
+    ``session_profile`` (same definitions) without its ordered measures, so no window and
+    no chunking; a partial aggregate before one exchange."""
+    rows = session_rows(events)
+    assistant = F.col("event_type") == "assistant"
+    ev_row = F.col("is_event_row")
+    agg = rows.groupBy("session_id").agg(
+        F.min("org").alias("org"), F.min("dev").alias("dev"), F.min("proj").alias("proj"),
+        F.min(F.when(ev_row, F.col("ts"))).alias("started_at"),
+        F.coalesce(F.max(F.when(assistant & ev_row, F.col("input_tokens"))), F.lit(0)).alias("peak_input_tokens"),
+        F.coalesce(F.sum(F.when(assistant & ev_row, F.col("output_tokens"))), F.lit(0)).alias("output_tokens"),
+        F.count_if(F.col("is_error_row")).alias("errors"),
+    )
+    return agg.select("session_id", "org", "dev", "proj", "started_at", "peak_input_tokens", "output_tokens",
+                      (F.col("peak_input_tokens") + F.col("output_tokens")).alias("total_tokens"), "errors")
+
+
 def outcome_of(events: Column, erroring_tail: Column, last: Column) -> Column:
     """Outcome label from the last three events and the very last one."""
     return (F.when(events == 0, F.lit("task_abandoned"))
@@ -316,6 +334,6 @@ def compact_rows(profile: DataFrame, histogram: DataFrame) -> DataFrame:
     )
 
 
-__all__ = ["ScoreWeights", "session_rows", "session_profile", "session_metrics", "rank_sessions",
+__all__ = ["ScoreWeights", "session_rows", "session_profile", "session_totals", "session_metrics", "rank_sessions",
            "rank_per_tenant", "top_tools", "tool_histogram", "event_order", "score_of",
            "self_reference", "thinking_digest", "compact_rows", "truncate_marked", "order_key"]

@@ -51,3 +51,10 @@ def test_chunked_sessions_match_whole_sessions(spark, chunks):
     assert split == whole
     profile = {r.session_id: r for r in ops.session_profile(ev, chunks=0).collect()}
     assert profile["long"].retry_loops > 0
+
+
+def test_session_totals_agree_with_the_profile(spark):
+    ev = events(lines_frame(spark, long_session()))
+    cols = ["session_id", "org", "dev", "proj", "started_at", "peak_input_tokens", "output_tokens",
+            "total_tokens", "errors"]
+    assert rows(ops.session_totals(ev).select(cols)) == rows(ops.session_profile(ev).select(cols))
