@@ -8,6 +8,8 @@ question must always be replaced by the same value.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,30 +26,40 @@ BROADCAST_WINDOWS = 500_000
 def raw_words(text: Column) -> Column:
     """Words with a blank after digits that a unit follows directly, so that ``5km`` is two words."""
     spaced = F.regexp_replace(text, r"(?<=\d)(?=\p{L}|[%$€])", " ")
-    return F.filter(F.split(spaced, r"[\s\p{Z}]+"), lambda w: w != "")
+    return F.array_remove(F.split(spaced, r"[\s\p{Z}]+"), "")
 
 
 def template_words(words: str) -> Column:
-    """The template of an array column of raw words, word for word; punctuation alone stays as it is."""
+    """The template of an array column of raw words, word for word; punctuation alone stays as it is.
+
+    A column ``digits`` tells whether the text has any; without them most words need one look.
+    """
     units = "|".join("\\" + u if u == "$" else u for u in UNITS)
     return F.expr(rf"""transform({words}, (w, i) -> case
+        when not digits and w rlike '^\\p{{Ll}}+$' then w
         when w rlike '^[^\\p{{L}}]*[0-9][^\\p{{L}}]*$' then '{NUMBER}'
         when i > 0 and {words}[i - 1] rlike '[0-9][^\\p{{L}}]*$' and lower(w) rlike '^({units})[.,;:!?]*$' then '{UNIT}'
         when i > 0 and w rlike '^\\p{{Lu}}\\p{{Ll}}' and not {words}[i - 1] rlike '[.!?:]["»)]*$' then '{NAME}'
         when w rlike '^[\\p{{L}}]+$' then lower(w)
-        else coalesce(nullif(regexp_replace(lower(w), '[^\\p{{L}}\\p{{N}}]+', ''), ''), w) end)""".replace("\\\\", "\\\\"))
+        else coalesce(nullif(regexp_replace(lower(w), '[^\\p{{L}}\\p{{N}}]+', ''), ''), w) end)""")
 
 
 def windows_of(texts: DataFrame, key: str, lengths: list[int]) -> DataFrame:
     """A row per window of template words: (key, words, template, at, length, window)."""
-    words = texts.select(key, raw_words(F.col("text")).alias("words"))
+    words = texts.select(key, raw_words(F.col("text")).alias("words"), F.col("text").rlike("[0-9]").alias("digits"))
     words = words.select(key, "words", template_words("words").alias("template"))
     hashed = words.select("*", F.transform("template", lambda w: F.xxhash64(w)).alias("codes"))
-    spans = [F.expr(f"""transform(if(size(codes) >= {n}, sequence(1, size(codes) - {n} + 1), array()),
-                        i -> struct(cast(i as int) as at, {n} as length, xxhash64(slice(codes, i, {n})) as window))""")
-             for n in lengths]
-    return hashed.select(key, "words", "template", F.explode(F.concat(*spans) if len(spans) > 1 else spans[0]).alias("w")).select(
-        key, "words", "template", "w.*")
+
+    def of_length(n: int) -> DataFrame:
+        spans = F.expr(f"""if(size(codes) < {n}, array(),
+                           transform(sequence(1, size(codes) - {n} + 1), i -> xxhash64(slice(codes, i, {n}))))""")
+        # As a column first, the windows become rows in compiled code, which doesn't copy the rest of the
+        # row for each. The outer form keeps the optimizer from computing them once more to skip short texts.
+        return hashed.select(key, "words", "template", spans.alias("spans")).select(
+            key, "words", "template", F.lit(n).alias("length"), F.posexplode_outer("spans").alias("place", "window")).withColumn(
+            "at", F.col("place") + 1).drop("place")
+
+    return reduce(DataFrame.union, map(of_length, lengths))
 
 
 def slots_of(words: str, template: str) -> Column:

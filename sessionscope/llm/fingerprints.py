@@ -26,7 +26,8 @@ def band_lexicon(docs: DataFrame, rarest: float = 0.002, commonest: float = 0.2)
     at most (mean d) / ``rarest`` such terms, whatever the number of documents.
     """
     total = docs.count()
-    counts = docs.select(F.explode(terms_of(F.col("text"))).alias("term")).groupBy("term").count()
+    terms = docs.select(terms_of(F.col("text")).alias("terms"))  # a column first, so that rows come from compiled code
+    counts = terms.select(F.explode_outer("terms").alias("term")).groupBy("term").count()
     return counts.where(F.col("count").between(max(2.0, rarest * total), max(2.0, commonest * total))).select("term")
 
 
@@ -36,7 +37,7 @@ def fingerprints(texts: DataFrame, lexicon: DataFrame, subsets: int = 24, key: t
     A text without a term of the lexicon is represented by all of its terms. ``lexicon`` must
     be bounded, as ``band_lexicon`` is: every task holds it.
     """
-    terms = texts.select(*key, F.explode(terms_of(F.col("text"))).alias("term"))
+    terms = texts.select(*key, terms_of(F.col("text")).alias("terms")).select(*key, F.explode_outer("terms").alias("term"))
     known = F.broadcast(lexicon.select("term", F.lit(True).alias("known")))
     held = terms.join(known, "term", "left").groupBy(*key).agg(
         F.sort_array(F.collect_set(F.when(F.col("known"), F.col("term")))).alias("band"),

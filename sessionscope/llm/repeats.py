@@ -68,8 +68,10 @@ def lone_anchors(docs: DataFrame, windows: Windows) -> DataFrame:
     powers = Powers()
 
     def anchors(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        found, at = np.unique(windows.hashes(data, powers)[1], return_index=True)
-        return found.view(np.int64), at.astype(np.int32)
+        held = windows.hashes(data, powers)[1]
+        starts = runs(held)
+        found, at = np.unique(held[starts], return_index=True)
+        return found.view(np.int64), starts[at].astype(np.int32)
 
     rows = docs.mapInArrow(per_document(anchors, [], ["doc_id", "anchor", "at"]), "doc_id long, anchor long, at int")
     alone = rows.groupBy("anchor").agg(F.count("*").alias("n"), F.min("doc_id").alias("doc_id"), F.min("at").alias("at"))
@@ -80,7 +82,8 @@ def shared(hashes: np.ndarray, anchors: np.ndarray, lone: np.ndarray | None) ->
     """Which windows have an anchor that another document holds as well."""
     if lone is None or not len(hashes):
         return np.ones(len(hashes), bool)
-    return ~np.isin(anchors, anchors[lone])
+    starts = runs(anchors)
+    return np.repeat(~np.isin(anchors[starts], anchors[lone]), np.diff(np.append(starts, len(anchors))))
 
 
 def with_first_windows(docs: DataFrame, windows: Windows,
@@ -108,5 +111,5 @@ def held_earlier(hashes: np.ndarray, anchors: np.ndarray, lone: np.ndarray | Non
     """Which windows of a document an earlier document holds."""
     held = shared(hashes, anchors, lone)
     if first is not None and len(first):
-        held &= ~np.isin(hashes, first.view(np.uint64))
+        held[held] = ~np.isin(hashes[held], first.view(np.uint64))
     return held

@@ -88,13 +88,17 @@ def distinct_strings(pieces: list[np.ndarray], owners: np.ndarray, windows: Wind
     return hashes[order[first]], np.minimum.reduceat(np.repeat(owners, lengths)[order], first)
 
 
-def stretches(hashes: np.ndarray, anchors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Start of each run of windows with one anchor, and a hash of the run's windows."""
+def stretches(hashes: np.ndarray, anchors: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Start of each run of at most ``width`` windows with one anchor, and a hash of the run's text."""
     starts = runs(anchors)
     if not len(starts):
         return starts, np.zeros(0, np.uint64)
-    place = np.arange(len(hashes)) - np.repeat(starts, np.diff(np.append(starts, len(hashes))))
-    return starts, mixed(np.add.reduceat(mixed(hashes + place.astype(np.uint64)), starts))
+    lengths = np.diff(np.append(starts, len(hashes)))
+    if lengths.max() > width:  # text that repeats itself
+        starts = np.flatnonzero((np.arange(len(hashes)) - np.repeat(starts, lengths)) % width == 0)
+        lengths = np.diff(np.append(starts, len(hashes)))
+    # The first and the last window of such a run cover all of its text.
+    return starts, mixed(mixed(hashes[starts]) + hashes[starts + lengths - 1] + lengths.astype(np.uint64))
 
 
 def remove_copied_bytes(docs: DataFrame, width: int = 50, shard_bytes: int = 4 << 20) -> DataFrame:
@@ -104,13 +108,13 @@ def remove_copied_bytes(docs: DataFrame, width: int = 50, shard_bytes: int = 4 <
     shorter than a string stay whole, rows without an id are left out, and rows that share an id
     aren't earlier than each other.
     """
-    windows, powers = Windows(width, 10, words=False), Powers()
+    windows, powers = Windows(width, 18, words=False), Powers()
     texts = texts_of(docs)
     placed = texts.join(written(lone_anchors(texts, windows), "lone-anchors"), "doc_id", "left")
 
     def found(data: np.ndarray, lone: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:
         hashes, anchors = windows.hashes(data, powers)
-        starts, names = stretches(hashes, anchors)
+        starts, names = stretches(hashes, anchors, width)
         held = shared(hashes, anchors, lone)[starts]
         return names[held].view(np.int64), anchors[starts[held]].view(np.int64)
 
@@ -135,7 +139,7 @@ def remove_copied_bytes(docs: DataFrame, width: int = 50, shard_bytes: int = 4 <
                 if not own.is_valid or not len(own.values):
                     continue
                 hashes, anchors = windows.hashes(data, powers)
-                starts, names = stretches(hashes, anchors)
+                starts, names = stretches(hashes, anchors, width)
                 ends = np.append(starts[1:], len(hashes)) + width - 1
                 for k in np.flatnonzero(np.isin(names, own.values.to_numpy().view(np.uint64))):
                     pieces.append(data[starts[k]:ends[k]].copy())
@@ -157,14 +161,15 @@ def remove_copied_bytes(docs: DataFrame, width: int = 50, shard_bytes: int = 4 <
                 lone, settled, opened, first = (
                     None if not (x := batch[c][i]).is_valid else x.values.to_numpy() for c in ("lone", "settled", "open", "first"))
                 hashes, anchors = windows.hashes(data, powers)
-                starts, names = stretches(hashes, anchors)
+                starts, names = stretches(hashes, anchors, width)
                 known = [np.zeros(0, np.uint64) if x is None else x.view(np.uint64) for x in (settled, opened, first)]
                 lengths = np.diff(np.append(starts, len(hashes)))
                 new = np.repeat(np.isin(names, known[0]), lengths)
-                new |= np.repeat(np.isin(names, known[1]), lengths) & np.isin(hashes, known[2])
+                unsure = np.repeat(np.isin(names, known[1]), lengths)
+                new[unsure] = np.isin(hashes[unsure], known[2])
                 copied = shared(hashes, anchors, lone) & ~new
                 covered = np.zeros(len(data) + 1, np.int64)
-                np.add.at(covered, np.flatnonzero(copied), 1)
+                covered[:len(copied)] += copied
                 covered[width:][:len(copied)] -= copied  # a string ends ``width`` after its start
                 gone = np.cumsum(covered)[:len(data)] > 0
                 edges = np.flatnonzero(np.diff(np.concatenate([[0], gone.astype(np.int8), [0]])))

@@ -85,7 +85,7 @@ def window_hashes(sums: np.ndarray, width: int, powers: Powers) -> np.ndarray:
     if count <= 0:
         return np.zeros(0, np.uint64)
     _, down = powers.upto(count)
-    return mixed((sums[width:] - sums[:-width]) * down[:count])
+    return (sums[width:] - sums[:-width]) * down[:count]
 
 
 def word_bounds(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
