@@ -1,91 +1,53 @@
-"""Lenient extraction of a JSON object from free-text model answers.
+"""Lenient extraction of a JSON object from free-text model answers, as column expressions.
 
-The bulk of answers are bare JSON and take the fast path (``try_parse_json`` on the
-stripped text). Only the rest, answers with fences or prose around the object, go through
-an Arrow-batched pandas UDF that scans for the first balanced ``{...}``: brace balancing
-over string literals is not a regular language, so no built-in expression covers it.
+Most answers are bare JSON. In the others the object stands behind a code fence or in prose;
+its text is cut into string literals, braces and what lies between, and the pieces are added
+up until the braces are even.
 """
 
 from __future__ import annotations
 
-import re
-
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.functions import pandas_udf
 
 from sessionscope.functions.text import strip_ws
+from sessionscope.functions.variants import parse_whole_json
 
-# Opening code fence: three backticks, an optional json tag in any case, white space.
-FENCE_OPEN = re.compile(r"```(?:json)?\s*", re.IGNORECASE)
-
-
-def first_balanced_object(text: str, start: int = 0) -> str | None:
-    """The ``{...}`` beginning at the first ``{`` at or after ``start``, if it balances.
-
-    Braces inside double-quoted strings do not count; a backslash escapes the next
-    character. When that first ``{`` never closes, there is no result: later braces are
-    not tried.
-    """
-    begin = text.find("{", start)
-    if begin < 0:
-        return None
-    depth = 0
-    quoted = False
-    skip_next = False
-    for index in range(begin, len(text)):
-        char = text[index]
-        if skip_next:
-            skip_next = False
-        elif char == "\\":
-            skip_next = True
-        elif char == '"':
-            quoted = not quoted
-        elif quoted:
-            continue
-        elif char == "{":
-            depth += 1
-        elif char == "}":
-            depth -= 1
-            if depth == 0:
-                return text[begin:index + 1]
-    return None
+#: What follows an opening code fence: three backticks, an optional json tag, white space.
+AFTER_FENCE = r"(?is)```(?:json)?\s*(.*)"
+#: A string literal (to the end of the text if it never closes), an escaped character, a brace, or plain text.
+PIECES = r'(?s)"[^"\\]*+(?:\\.[^"\\]*+)*+(?:"|\\?$)|\\.|[{}]|[^"{}\\]++|\\'
 
 
-def embedded_object(text: str) -> str | None:
-    """First balanced object after the first code fence, else anywhere in the text."""
-    fence = FENCE_OPEN.search(text)
-    if fence is not None:
-        found = first_balanced_object(text, fence.end())
-        if found is not None:
-            return found
-    return first_balanced_object(text, 0)
+def balanced_object(text: Column) -> Column:
+    """From the first opening brace to the one that closes it; NULL if none does."""
+    tail = F.regexp_extract(text, r"(?s)\{.*", 0)
+    start = F.struct(F.lit(0).alias("depth"), F.lit(0).alias("length"), F.lit(False).alias("closed"))
 
+    def add(seen: Column, piece: Column) -> Column:
+        depth = seen["depth"] + F.when(piece == "{", 1).when(piece == "}", -1).otherwise(0)
+        longer = F.struct(depth.alias("depth"), (seen["length"] + F.length(piece)).alias("length"),
+                          (depth == 0).alias("closed"))
+        return F.when(seen["closed"], seen).otherwise(longer)
 
-@pandas_udf(T.StringType())
-def _embedded_object_udf(texts: pd.Series) -> pd.Series:
-    return texts.map(lambda t: None if t is None else embedded_object(t))
+    end = F.aggregate(F.regexp_extract_all(tail, F.lit(PIECES), F.lit(0)), start, add)
+    return F.when(end["closed"], F.substring(tail, F.lit(1), end["length"]))
 
 
 def extract_json(df: DataFrame, text_col: str = "raw_text") -> DataFrame:
     """Add ``json`` (extracted text or NULL) and ``status`` (ok, empty, no_json).
 
-    Rows whose stripped text parses as JSON keep it whole; only the others are scanned.
+    A text that is one JSON value stays whole. Otherwise the object after the first code
+    fence counts, else the first one anywhere.
     """
-    stripped = strip_ws(F.col(text_col))
-    base = df.withColumn("_t", stripped)
-    t = F.col("_t")
-    parses = F.try_parse_json(t).isNotNull()
-    whole = base.where(parses).withColumn("json", t).withColumn("status", F.lit("ok"))
-    empty = base.where(t == "").withColumn("json", F.lit(None).cast("string")).withColumn("status", F.lit("empty"))
-    scanned = base.where(~parses & (t != "")).withColumn("json", _embedded_object_udf(t))
-    scanned = scanned.withColumn("status", F.when(F.col("json").isNotNull(), "ok").otherwise("no_json"))
-    return whole.unionByName(empty).unionByName(scanned).drop("_t")
+    text = strip_ws(F.col(text_col))
+    fenced = F.when(text.contains("```"), balanced_object(F.regexp_extract(text, AFTER_FENCE, 1)))
+    found = F.when(parse_whole_json(text).isNotNull(), text).otherwise(F.coalesce(fenced, balanced_object(text)))
+    status = F.when(text == "", "empty").when(F.col("json").isNotNull(), "ok").otherwise("no_json")
+    return df.withColumn("json", found).withColumn("status", status)
 
 
 def json_object(json_text: Column) -> Column:
     """The extracted text as a VARIANT when it is a JSON object, else NULL."""
-    parsed = F.try_parse_json(json_text)
+    parsed = parse_whole_json(json_text)
     return F.when(F.try_variant_get(parsed, "$", "struct<k:variant>").isNotNull(), parsed)

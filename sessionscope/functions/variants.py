@@ -12,6 +12,20 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+#: Closes the one-element array that a text is parsed in, so that text after a whole value shows.
+_TEXT_END = "end of the parsed text"
+
+
+def parse_whole_json(text: Column) -> Column:
+    """The text as a VARIANT if it is one JSON value and nothing else but white space, else NULL.
+
+    ``try_parse_json`` alone takes a value at the beginning and ignores the rest. An object
+    that repeats a key is no value here either.
+    """
+    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_TEXT_END}"]')))
+    return F.when(F.try_variant_get(wrapped, "$[1]", "string") == _TEXT_END, F.try_variant_get(wrapped, "$[0]", "variant"))
+
+
 def vget(v: Column, path: str) -> Column:
     """The sub-value at ``path`` as a VARIANT (SQL NULL when absent)."""
     return F.try_variant_get(v, path, "variant")

@@ -14,10 +14,11 @@ and running offsets are at most a few rows per chunk and are broadcast with that
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sessionscope.session import run_folder
+
 CHUNKS_SETTING = "sessionscope.sessionChunks"
 
 
@@ -42,14 +43,18 @@ def range_chunks(df: DataFrame, key: str, order: str, chunks: int, shared: bool
     Spark samples range bounds anew each time the exchange runs, so two reads of this
     frame within one plan may cut chunks differently. A caller that reads it once (one
     aggregate) passes ``shared=False``; a caller that joins tables derived from it back to
-    it passes ``shared=True`` and gets the chunked rows persisted, so every read sees the
-    same bounds (a lost cached partition is recomputed from the same shuffle and its
-    bounds). Callers with ``shared=True`` keep the frame slim: key, order and a few
+    it passes ``shared=True`` and gets the chunked rows written below the shared checkpoint
+    folder, anew for every call, so every read sees the same bounds and later calls see
+    newly landed rows. Callers with ``shared=True`` keep the frame slim: key, order and a few
     values.
     """
     ranged = df.repartitionByRange(chunks, F.col(key), F.col(order))
-    chunked = ranged.withColumn("_chunk", F.spark_partition_id()).repartition(key, "_chunk")
-    return chunked.persist(StorageLevel.MEMORY_AND_DISK) if shared else chunked
+    chunked = ranged.withColumn("_chunk", F.spark_partition_id())
+    if not shared:
+        return chunked.repartition(key, "_chunk")
+    folder = run_folder(df.sparkSession, "session-chunks")
+    chunked.write.parquet(folder)
+    return df.sparkSession.read.schema(chunked.schema).parquet(folder)
 
 
 def spanning_keys(chunked: DataFrame, key: str) -> DataFrame:

@@ -77,15 +77,20 @@ def _points(spark: SparkSession, folder: str) -> DataFrame:
     return cl.summary_points(read_table(spark, folder, "summary_vectors"))
 
 
-def cluster_count_rule(spark: SparkSession, folder: str) -> DataFrame:
-    """Number of summaries, the cluster count k and whether clustering runs."""
-    n = read_table(spark, folder, "summary_vectors").agg(F.count_distinct("session_id").alias("n"))
+def cluster_count_rule(spark: SparkSession, folder: str, sessions: DataFrame | None = None) -> DataFrame:
+    """Number of summaries, the cluster count k and whether clustering runs; of ``sessions`` only if given."""
+    vectors = read_table(spark, folder, "summary_vectors")
+    if sessions is not None:
+        vectors = vectors.join(sessions, "session_id", "left_semi")
+    n = vectors.agg(F.count_distinct("session_id").alias("n"))
     return n.select("n", cl.cluster_count(F.col("n")).alias("k"), cl.clustering_enabled(F.col("n")).alias("enabled"))
 
 
-def _cluster_plan(spark: SparkSession, folder: str) -> tuple[DataFrame, int | None]:
+def _cluster_plan(spark: SparkSession, folder: str, sessions: DataFrame | None = None) -> tuple[DataFrame, int | None]:
     points = _points(spark, folder)
-    row = cluster_count_rule(spark, folder).first()
+    if sessions is not None:
+        points = points.join(sessions, "session_id", "left_semi")
+    row = cluster_count_rule(spark, folder, sessions).first()
     if row is None or not row["enabled"]:
         return points, None
     return points, int(row["k"])
@@ -99,9 +104,9 @@ def kmeans_assign(spark: SparkSession, folder: str) -> DataFrame:
     return cl.kmeans_assign(points, k)
 
 
-def cluster_groups(spark: SparkSession, folder: str) -> DataFrame:
-    """Kept groups (at least 3 members) of the summary clustering."""
-    points, k = _cluster_plan(spark, folder)
+def cluster_groups(spark: SparkSession, folder: str, sessions: DataFrame | None = None) -> DataFrame:
+    """Kept groups (at least 3 members) of the summary clustering, of ``sessions`` only if given."""
+    points, k = _cluster_plan(spark, folder, sessions)
     if k is None:
         return spark.createDataFrame([], "cluster_id int, frequency bigint, session_ids array<string>")
     assigned = cl.kmeans_assign(points, k)

@@ -16,6 +16,7 @@ from sessionscope.operators import dedup as dd
 from sessionscope.operators import issues as iss
 from sessionscope.operators import outbox as ob
 from sessionscope.session import run_folder
+from sessionscope.sources.transcripts import events
 from sessionscope.tables import read_table
 
 
@@ -101,11 +102,14 @@ def candidate_redaction_counts(spark: SparkSession, folder: str) -> DataFrame:
     return counts
 
 
-def named_clusters(spark: SparkSession, folder: str) -> DataFrame:
-    """Kept summary clusters joined to their names from the naming answers of each run."""
+def named_clusters(spark: SparkSession, folder: str, sessions: DataFrame | None = None) -> DataFrame:
+    """Kept summary clusters joined to their names from the naming answers of each run.
+
+    ``sessions`` (session_id) restricts the clustered summaries, for a run of one tenant.
+    """
     from sessionscope.plans.answers import cluster_groups
 
-    groups = cluster_groups(spark, folder)
+    groups = cluster_groups(spark, folder, sessions)
     names = ans.cluster_slugs(ans.parse_cluster_names(read_table(spark, folder, "model_responses")))
     description = ans.parse_cluster_names(read_table(spark, folder, "model_responses")).select(
         "run_key", "cluster_index", "description")
@@ -251,7 +255,8 @@ def full_analysis_run(spark: SparkSession, folder: str, org: str | None = None,
 
     start = time.monotonic()
     if sources["clusters"]:
-        clusters = named_clusters(spark, folder)
+        own_sessions = events(lines.where(F.col("org") == org)).where("session_id is not null").select("session_id").distinct()
+        clusters = named_clusters(spark, folder, own_sessions)
     else:
         clusters = spark.createDataFrame([], "run_key string, cluster_index int, slug string, name string, "
                                              "description string, frequency bigint, session_ids array<string>")
@@ -291,14 +296,15 @@ def full_analysis_run(spark: SparkSession, folder: str, org: str | None = None,
     outbox_path = f"{base}/outbox"
     read_table(spark, folder, "issue_outbox").write.parquet(outbox_path)
     appended = ob.append_to_outbox(ob.issue_rows(issue_input), outbox_path, f"{org}@{as_of}", dry_run)
-    emitted = appended.count()
+    pending = appended.count()
     timings["outbox_wall_s"] = time.monotonic() - start
 
     record = {
         "org": org, "as_of": as_of, "strategy": strategy, "dedup_mode": dedup_mode, "dry_run": dry_run,
+        "sessions_ranked": int(ranked.count()),
         "findings_prompts": int(per_kind.get("findings", 0)), "summary_prompts": int(per_kind.get("summary", 0)),
         "candidates_before_dedup": int(before), "candidates_after_dedup": int(after),
-        "dropped_duplicates": int(before - after), "issues_emitted": int(emitted),
+        "dropped_duplicates": int(before - after), "issues_emitted": 0 if dry_run else int(pending), "issues_pending": int(pending) if dry_run else 0,
         "redacted": {name: entity_counts.get(name, 0) for name, _ in ENTITIES},
         "failed_answers": int(failed), "stage_seconds_json": json.dumps({k2: round(v, 3) for k2, v in timings.items()}),
         "run_folder": base,

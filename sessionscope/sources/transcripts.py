@@ -18,7 +18,7 @@ from datetime import datetime, timedelta, timezone
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from sessionscope.functions.variants import vbigint, vget, vkind, vstr, vtrue
+from sessionscope.functions.variants import parse_whole_json, vbigint, vget, vkind, vstr, vtrue
 
 LINE_COLUMNS = ["line_id", "org", "dev", "proj", "file_name", "line_no", "file_modified", "line"]
 
@@ -42,7 +42,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     """
     # The parse sits in a one-element generator: filters on its result cannot be pushed
     # below it, so each line is parsed exactly once however many fields read it.
-    parsed = lines.select(*lines.columns, F.explode(F.array(F.try_parse_json("line"))).alias("v"))
+    parsed = lines.select(*lines.columns, F.explode(F.array(parse_whole_json(F.col("line")))).alias("v"))
     v = F.col("v")
     content_v = vget(v, "$.message.content")
     content_kind = vkind(content_v)
@@ -64,7 +64,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         content_str.alias("content_str"),
     )
     parsed = parsed.select(*parsed.columns,
-                           F.explode(F.array(F.try_parse_json(F.col("content_str")))).alias("_text_v"))
+                           F.explode(F.array(parse_whole_json(F.col("content_str")))).alias("_text_v"))
     text_array_v = F.col("_text_v")
     is_text_array = (F.col("content_str").rlike(_JSON_ARRAY_START)
                      & F.try_variant_get(text_array_v, "$", "array<variant>").isNotNull())

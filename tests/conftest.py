@@ -1,17 +1,14 @@
-"""Shared fixtures: one local Spark session and builders for small transcript tables."""
+"""Shared fixtures: one local Spark session and the folder of test tables."""
 
 from __future__ import annotations
 
-import json
 import os
 import tempfile
-from datetime import datetime, timezone
 
 import pytest
 from pyspark.sql import SparkSession
 
 from sessionscope import build_session
-from sessionscope.streaming.ingest import LINE_SCHEMA
 
 
 @pytest.fixture(scope="session")
@@ -27,21 +24,3 @@ def data_dir() -> str:
     if not folder:
         pytest.skip("TEST_DATA_DIR is not set")
     return folder
-
-
-LANDED = datetime(2026, 3, 31, tzinfo=timezone.utc)
-
-
-def line(event) -> str:
-    return event if isinstance(event, str) else json.dumps(event, ensure_ascii=False)
-
-
-def lines_frame(spark: SparkSession, events: list, org: str = "acme", dev: str = "d" * 16,
-                proj: str = "p" * 16, file_name: str = "f.jsonl", start_id: int = 0):
-    """A transcript_lines table from event dicts (or raw line texts), one file."""
-    rows = [(start_id + i, org, dev, proj, file_name, i + 1, LANDED, line(e)) for i, e in enumerate(events)]
-    return spark.createDataFrame(rows, LINE_SCHEMA)
-
-
-def ts(second: int) -> str:
-    return f"2026-03-30T10:00:{second:02d}Z"

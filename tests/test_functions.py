@@ -8,9 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from sessionscope.functions.identity import sha16, sha16_text
-from sessionscope.functions.jsontext import embedded_object, extract_json
+from sessionscope.functions.jsontext import extract_json
 from sessionscope.functions.text import slugify, truncate_marked
-from sessionscope.functions.variants import spaced_json
+from sessionscope.functions.variants import parse_whole_json, spaced_json
 from sessionscope.sources.transcripts import duration_seconds, owner_from_slug
 
 
@@ -62,24 +62,30 @@ def test_spaced_json_matches_python(spark):
     assert one(spark, spaced_json(F.col("v")), compact) == json.dumps(long_value)
 
 
+# Answers made up for the test.
 @pytest.mark.parametrize("raw, expected", [
-    ('{"a":1}', '{"a":1}'),
-    ('```json\n{"a": 1}\n```', '{"a": 1}'),
-    ('Here it is:\n{\n "a": 1\n}\nthanks', '{\n "a": 1\n}'),
-    ('prelude {"outer": {"inner": 1}, "k": "v"} suffix', '{"outer": {"inner": 1}, "k": "v"}'),
-    ('first {"a": 1} then {"b": 2}', '{"a": 1}'),
-    ('{"msg": "looks like }"}', '{"msg": "looks like }"}'),
-    ('{"q": "say \\"hi\\"", "n": 1}', '{"q": "say \\"hi\\"", "n": 1}'),
-    ('no json here', None),
-    ('cut off {"a": [1, 2', None),
+    ('{"summary":"ok"}', '{"summary":"ok"}'),
+    ('{"summary":"ok"} and some prose', '{"summary":"ok"}'),
+    ('3 notes first: {"summary":"x"}', '{"summary":"x"}'),
+    ('{unlike} json\n```JSON\n{"tool": {"runs": 2}}\n```', '{"tool": {"runs": 2}}'),
+    ('```\nno object\n``` but {"late": true}', '{"late": true}'),
+    ('so: {"brace": "}{", "quote": "\\"}"} done', '{"brace": "}{", "quote": "\\"}"}'),
+    ('open {"text": "never closed }', None),
+    ('plain words', None),
+    ('see {"long": "' + "w" * 50000 + '"} end', '{"long": "' + "w" * 50000 + '"}'),
 ])
 def test_lenient_json(spark, raw, expected):
-    frame = spark.createDataFrame([(1, raw)], "response_id long, raw_text string")
-    got = extract_json(frame).first()
-    assert got.json == expected
-    assert got.status == ("ok" if expected is not None else "no_json")
-    if expected is not None and not raw.strip().startswith("{"):
-        assert embedded_object(raw.strip()) == expected
+    got = extract_json(spark.createDataFrame([(1, raw)], "response_id long, raw_text string")).first()
+    assert (got.json, got.status) == (expected, "ok" if expected is not None else "no_json")
+
+
+@pytest.mark.parametrize("text, whole", [
+    ('{"a":1}', True), (' [1, 2]\n', True), ('"quoted" words first', False), ('[1] see the note', False),
+    ('{"a":1}{"b":', False), ("1] [2", False), ("1, 2", False), ("", False), ('{"a":1,"a":2}', False),
+])
+def test_only_a_whole_text_is_json(spark, text, whole):
+    frame = spark.createDataFrame([(text,)], "t string").select(parse_whole_json(F.col("t")).isNotNull())
+    assert frame.first()[0] is whole
 
 
 def test_lenient_json_empty(spark):

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import tempfile
 
-from conftest import lines_frame, ts
+from lake_builders import lines_frame, ts
 
 from sessionscope.sources.transcripts import (bronze_events, event_table, ingest_bronze,
                                               quarantine_table)

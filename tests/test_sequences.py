@@ -4,7 +4,7 @@ event order as holding each session in one task."""
 from __future__ import annotations
 
 import pytest
-from conftest import lines_frame, ts
+from lake_builders import lines_frame, ts
 
 from sessionscope.operators import sessions as ops
 from sessionscope.operators import turns as tr

@@ -6,7 +6,7 @@ from __future__ import annotations
 import json
 import random
 
-from conftest import lines_frame, ts
+from lake_builders import lines_frame, ts
 from pyspark.sql import functions as F
 
 from sessionscope.operators import sessions as ops
