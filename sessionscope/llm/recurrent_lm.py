@@ -92,7 +92,10 @@ class Network:
 
 
 def in_lanes(documents: list[np.ndarray], count: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Lay documents end to end in lanes of like length: (targets, which document or -1, first symbol of one)."""
+    """Lay documents end to end in lanes, the fullest first: (targets, which document or -1, first symbol of one).
+
+    A very long document makes one long lane; the lanes still in use at any step are the first ones.
+    """
     lanes: list[list[int]] = [[] for _ in range(count)]
     used = np.zeros(count, np.int64)
     for i in sorted(range(len(documents)), key=lambda i: -len(documents[i])):
@@ -101,8 +104,8 @@ def in_lanes(documents: list[np.ndarray], count: int) -> tuple[np.ndarray, np.nd
         used[lane] += len(documents[i])
     targets = np.zeros((int(used.max()), count), np.int32)
     owner, first = np.full(targets.shape, -1, np.int32), np.zeros(targets.shape, bool)
-    for lane, own in enumerate(lanes):
-        at = 0
+    for lane, full in enumerate(np.argsort(-used, kind="stable")):
+        own, at = lanes[full], 0
         for i in own:
             end = at + len(documents[i])
             targets[at:end, lane], owner[at:end, lane], first[at, lane] = documents[i], i, True
@@ -116,6 +119,8 @@ def score(network: Network, documents: list[np.ndarray], lanes: int = 512, windo
     state = np.zeros((targets.shape[1], network.parts["loop"].shape[0]), np.float32)
     result, last = np.zeros(len(documents)), np.zeros(targets.shape[1], np.int32)
     for start in range(0, len(targets), window):
+        live = int((owner[start] >= 0).sum())
+        targets, owner, first, state, last = targets[:, :live], owner[:, :live], first[:, :live], state[:live], last[:live]
         states = []
         for t in range(start, min(start + window, len(targets))):
             state = np.where(first[t][:, None], np.float32(0), state)
@@ -137,6 +142,8 @@ def train(network: Network, documents: list[np.ndarray], lanes: int = 64, window
     size = parts["loop"].shape[0]
     state, last = np.zeros((targets.shape[1], size), np.float32), np.zeros(targets.shape[1], np.int32)
     for start in range(0, len(targets), window):
+        live = int((owner[start] >= 0).sum())
+        targets, owner, first, state, last = targets[:, :live], owner[:, :live], first[:, :live], state[:live], last[:live]
         learn, states, kept = {k: np.zeros_like(p) for k, p in parts.items()}, [], []
         span = range(start, min(start + window, len(targets)))
         for t in span:
