@@ -48,11 +48,13 @@ def _valid_finding(f: Column) -> Column:
     return ok & F.coalesce(_string(f, "severity").isin(*SEVERITIES), F.lit(False))
 
 
-def parse_findings(responses: DataFrame, mode: str = "whole_answer") -> tuple[DataFrame, DataFrame]:
+def parse_findings(responses: DataFrame, mode: str = "whole_answer",
+                   keep: tuple[str, ...] = ()) -> tuple[DataFrame, DataFrame]:
     """Typed findings and rejected answers.
 
     ``whole_answer`` voids an answer when any of its findings is invalid;
-    ``per_finding`` keeps the valid findings of such an answer.
+    ``per_finding`` keeps the valid findings of such an answer. Findings carry the
+    columns ``keep`` of their answer.
     """
     rows = extract_json(responses.where(F.col("kind") == "findings"))
     obj = json_object(F.col("json"))
@@ -67,10 +69,10 @@ def parse_findings(responses: DataFrame, mode: str = "whole_answer") -> tuple[Da
     rejects = rows.where(F.col("reason").isNotNull()).select("response_id", "kind", "key", "attempt", "reason")
     usable = rows.where(F.col("reason").isNull()) if mode == "whole_answer" else \
         rows.where(F.col("_items").isNotNull())
-    exploded = usable.select(F.col("key").alias("run_key"), F.posexplode("_items").alias("position", "f"))
+    exploded = usable.select(F.col("key").alias("run_key"), *keep, F.posexplode("_items").alias("position", "f"))
     f = F.col("f")
     findings = exploded.where(_valid_finding(f)).select(
-        "run_key", F.col("position").cast("int").alias("position"),
+        "run_key", *keep, F.col("position").cast("int").alias("position"),
         _string(f, "pattern_id").alias("pattern_id"),
         _string(f, "title").alias("title"),
         _string(f, "severity").alias("severity"),
@@ -137,6 +139,30 @@ def cluster_slugs(names: DataFrame) -> DataFrame:
     return names.select("run_key", "cluster_index", "name", slugify(F.col("name")).alias("slug"))
 
 
+def match_prompts(prompts: DataFrame, responses: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Prompts with how they were answered, and the answers that belong to no prompt.
+
+    An answer belongs to the newest prompt of its kind and key that was written before it. The
+    prompt is ``answered`` if one of its answers parses, ``failed`` if none does and ``missing``
+    without any.
+    """
+    _, warnings = parse_status(responses)
+    usable = responses.join(warnings.select("response_id", F.lit(True).alias("unusable")), "response_id", "left")
+    timeline = prompts.select("kind", "key", F.col("written_at").alias("at"), "prompt_id", F.lit(None).cast("long").alias("response_id"),
+                              F.lit(False).alias("passes")).unionByName(
+        usable.select("kind", "key", F.col("received_at").alias("at"), F.lit(None).cast("long").alias("prompt_id"), "response_id",
+                      F.col("unusable").isNull().alias("passes")))
+    before = (Window.partitionBy("kind", "key").orderBy("at", F.col("response_id").isNotNull(), "prompt_id")
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    matched = timeline.withColumn("prompt_id", F.last("prompt_id", ignorenulls=True).over(before)).where("response_id is not null")
+    per_prompt = matched.groupBy("prompt_id").agg(
+        F.count("*").alias("answers"), F.min(F.when(F.col("passes"), F.col("at"))).alias("answered_at"))
+    status = (F.when(F.col("answered_at").isNotNull(), "answered").when(F.col("answers") > 0, "failed").otherwise("missing"))
+    answered = prompts.join(per_prompt, "prompt_id", "left").select(
+        "prompt_id", "run_id", "kind", "key", F.coalesce("answers", F.lit(0)).alias("answers"), status.alias("status"), "answered_at")
+    return answered, matched.where("prompt_id is null").select("response_id", "kind", "key", F.col("at").alias("received_at"))
+
+
 def embedding_text(summaries: DataFrame) -> DataFrame:
     """The text a summary is embedded from: summary, intent, trajectory and seed."""
     seed = F.coalesce(F.nullif(F.col("actionable_pattern_seed"), F.lit("")), F.lit("NONE"))

@@ -45,6 +45,14 @@ def comparison_text(issues: DataFrame) -> DataFrame:
                                             section(F.col("body"), SYMPTOM_HEADING)).alias("text"))
 
 
+def followup(title: Column, symptom: Column, fix: Column, command: str) -> Column:
+    """A prompt that asks a coding agent to confirm a pattern and only then to change anything."""
+    return F.concat(
+        F.lit(f"{command} "), title, F.lit("\n\n- Симптом: "), symptom, F.lit("\n- Предлагаемая правка: "), fix,
+        F.lit("\n\nFind the files that the symptom names and check that the pattern still occurs there. "
+              "Make the change only if it does; otherwise say what you found.\n"))
+
+
 def render_body(symptom: Column, severity: Column, source: Column, frequency: Column,
                 taxonomy: Column, fix: Column, quotes: Column, examples: Column,
                 pattern_id: Column) -> Column:

@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sessionscope.functions.jsontext import extract_json
+from sessionscope.functions.text import slugify
 from sessionscope.operators import answers as ans
 from sessionscope.operators import clustering as cl
-from sessionscope.operators.candidates import strategy_sources
+from sessionscope.operators.candidates import SOURCE_CLUSTER, SOURCE_FINDING, strategy_sources
+from sessionscope.session import run_folder
 from sessionscope.tables import read_table
 
 
@@ -61,6 +63,28 @@ def response_parse_warnings(spark: SparkSession, folder: str) -> DataFrame:
     return warnings
 
 
+def prompt_table_roundtrip(spark: SparkSession, folder: str, orphans_path: str | None = None) -> DataFrame:
+    """Every written prompt with the state of its answers.
+
+    Answers that belong to no prompt are written to ``orphans_path``, by default a fresh folder
+    below the checkpoint root.
+    """
+    prompts, orphans = ans.match_prompts(read_table(spark, folder, "run_prompts"), read_table(spark, folder, "run_answers"))
+    orphans.write.parquet(orphans_path or run_folder(spark, "answers-without-prompt"))
+    return prompts
+
+
+def candidate_comparison_text(spark: SparkSession, folder: str) -> DataFrame:
+    """The text by which every finding and every named cluster is compared with filed issues."""
+    findings, _ = ans.parse_findings(responses(spark, folder))
+    names = ans.parse_cluster_names(responses(spark, folder))
+    return findings.select(
+        "run_key", F.lit(SOURCE_FINDING).alias("source"), "position", "pattern_id",
+        F.concat("title", F.lit(". "), "symptom").alias("text")).unionByName(names.select(
+            "run_key", F.lit(SOURCE_CLUSTER).alias("source"), F.col("cluster_index").alias("position"),
+            slugify(F.col("name")).alias("pattern_id"), F.concat("name", F.lit(". "), "description").alias("text")))
+
+
 def embedding_text(spark: SparkSession, folder: str) -> DataFrame:
     """The text every summary is embedded from."""
     summaries, _ = ans.parse_summaries(responses(spark, folder))

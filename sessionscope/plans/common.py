@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import timezone
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,12 +26,18 @@ def lake_as_of(lines: DataFrame) -> str:
     Used as ``as_of`` when a job is not given one, so windows are reproducible for a
     given snapshot. Reads one timestamp column.
     """
-    latest = lines.agg(F.max("file_modified")).first()[0]
+    latest = newest(lines, "file_modified")
     if latest is None:
         raise ValueError("the lake holds no files")
-    if latest.tzinfo is None:
-        latest = latest.replace(tzinfo=timezone.utc)
-    return latest.astimezone(timezone.utc).isoformat()
+    return latest
+
+
+def newest(df: DataFrame, column: str) -> str | None:
+    """The newest timestamp of a column in ISO-8601 and UTC, whatever zone this machine is in."""
+    micros = df.agg(F.unix_micros(F.max(column))).first()[0]
+    if micros is None:
+        return None
+    return (datetime(1970, 1, 1, tzinfo=timezone.utc) + timedelta(microseconds=micros)).isoformat()
 
 
 def largest_tenant(lines: DataFrame) -> str:

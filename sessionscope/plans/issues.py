@@ -15,16 +15,17 @@ from sessionscope.operators import clustering as cl
 from sessionscope.operators import dedup as dd
 from sessionscope.operators import issues as iss
 from sessionscope.operators import outbox as ob
+from sessionscope.plans.common import newest
 from sessionscope.session import run_folder
 from sessionscope.sources.transcripts import events
 from sessionscope.tables import read_table
 
 
 def _snapshot_as_of(issues: DataFrame) -> str:
-    moment = issues.agg(F.max("snapshot_at")).first()[0]
+    moment = newest(issues, "snapshot_at")
     if moment is None:
         raise ValueError("the issue snapshot is empty")
-    return moment.isoformat()
+    return moment
 
 
 def issue_corpus_union(spark: SparkSession, folder: str, as_of: str | None = None, closed_days: int = 30) -> DataFrame:
@@ -166,6 +167,26 @@ def issue_outbox_append(spark: SparkSession, folder: str, outbox_path: str | Non
     return ob.append_to_outbox(rows, outbox_path, run_id, dry_run)
 
 
+def pattern_recurrence_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Failure patterns with the runs that found them, also after an issue was written."""
+    findings, _ = ans.parse_findings(read_table(spark, folder, "run_answers"), keep=("received_at",))
+    runs = findings.groupBy("pattern_id", "run_key").agg(F.min("received_at").alias("first"), F.max("received_at").alias("last"))
+    written = read_table(spark, folder, "issue_outbox").groupBy("pattern_id").agg(
+        F.count("*").alias("issues"), F.max("emitted_at").alias("last_issue_at"))
+    since = F.count_if(F.col("last") > F.col("last_issue_at"))
+    return runs.join(written, "pattern_id", "full").groupBy("pattern_id").agg(
+        F.count("run_key").alias("runs"), F.min("first").alias("first_seen"), F.max("last").alias("last_seen"),
+        F.coalesce(F.max("issues"), F.lit(0)).alias("issues"), F.max("last_issue_at").alias("last_issue_at"),
+        since.alias("runs_since_issue"), (since > 0).alias("recurs"))
+
+
+def issue_followup_block(spark: SparkSession, folder: str, command: str = "/start-task") -> DataFrame:
+    """The task for a coding agent that follows from each redacted finding."""
+    redacted, _ = _redacted(_findings(spark, folder))
+    text = iss.followup(F.col("title"), F.col("symptom"), F.col("proposed_fix"), command)
+    return redacted.select("run_key", "position", "pattern_id", text.alias("followup"))
+
+
 def outbox_denylist_scan(spark: SparkSession, folder: str) -> DataFrame:
     """Outbox body lines matching any denylist pattern."""
     return ob.denylist_hits(read_table(spark, folder, "issue_outbox"), "outbox_id", "body",
@@ -227,7 +248,6 @@ def full_analysis_run(spark: SparkSession, folder: str, org: str | None = None,
     lines = transcript_lines(spark, folder)
     org = org or largest_tenant(lines)
     as_of = as_of or lake_as_of(lines)
-    sources = cand.strategy_sources(strategy, use_clusters, True)
 
     start = time.monotonic()
     ranked = ranked_sessions(lines, org, as_of, window, limit)
@@ -249,8 +269,9 @@ def full_analysis_run(spark: SparkSession, folder: str, org: str | None = None,
     rejects.write.parquet(f"{base}/warnings")
     failed = spark.read.parquet(f"{base}/warnings").count()
     findings, _ = ans.parse_findings(answers)
-    findings = findings if sources["findings"] else findings.limit(0)
     summaries, _ = ans.parse_summaries(answers)
+    sources = cand.strategy_sources(strategy, use_clusters, not summaries.isEmpty())
+    findings = findings if sources["findings"] else findings.limit(0)
     timings["answers_wall_s"] = time.monotonic() - start
 
     start = time.monotonic()

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from sessionscope.operators import blocks as blk
 from sessionscope.operators import sessions as ops
+from sessionscope.operators import usage
 from sessionscope.plans.common import transcript_lines
 from sessionscope.sources.transcripts import events
 
@@ -43,6 +44,16 @@ def tool_usage_by_tenant(spark: SparkSession, folder: str) -> DataFrame:
         F.count_distinct("dev").alias("devs"))
 
 
+def token_usage_ledger(spark: SparkSession, folder: str) -> DataFrame:
+    """Per tenant, UTC day and model: messages and their fresh, cached and output tokens."""
+    return usage.token_ledger(events(transcript_lines(spark, folder)))
+
+
+def tool_call_outcomes(spark: SparkSession, folder: str) -> DataFrame:
+    """Per tenant and tool: how many calls fail or stay unanswered, and how long they take."""
+    return usage.tool_outcomes(events(transcript_lines(spark, folder)))
+
+
 def error_class_frequency(spark: SparkSession, folder: str) -> DataFrame:
     """Per tenant, error classes by hits with the sessions that hit each, ranked."""
     ev = events(transcript_lines(spark, folder))

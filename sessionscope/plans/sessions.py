@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sessionscope.operators import sessions as ops
-from sessionscope.session import materialise
-from sessionscope.plans.common import lake_as_of, largest_tenant, transcript_lines
+from sessionscope.operators.answers import parse_summaries
+from sessionscope.operators.clustering import clustering_enabled
+from sessionscope.operators.turns import turn_openings
+from sessionscope.plans.common import lake_as_of, largest_tenant, newest, transcript_lines
+from sessionscope.session import materialise, run_folder
 from sessionscope.sources.transcripts import events, in_window
+from sessionscope.tables import read_table, spread_scan
 
 
 def session_metrics(spark: SparkSession, folder: str) -> DataFrame:
@@ -16,6 +20,50 @@ def session_metrics(spark: SparkSession, folder: str) -> DataFrame:
     return ops.session_metrics(events(transcript_lines(spark, folder)))
 
 
+def session_long_tail_split(spark: SparkSession, folder: str) -> DataFrame:
+    """Measures, turns and outcome of every session of the lake of very long sessions.
+
+    Both parts are worked out in pieces of a session, so that no task holds a whole one.
+    """
+    ev = events(spread_scan(read_table(spark, folder, "long_session_lines")))
+    turns = turn_openings(ev).groupBy("session_id").agg(F.count_if("starts").alias("turns"))
+    return ops.session_profile(ev).join(turns, "session_id").select(
+        "session_id", "events", "tool_calls", "errors", "error_classes", "output_tokens", "retry_loops", "turns",
+        "outcome", "started_at", "ended_at")
+
+
+def fleet_run_record(spark: SparkSession, folder: str, as_of: str | None = None, window: str = "7d",
+                     limit: int = 50, k: int = 10, audit_path: str | None = None) -> DataFrame:
+    """What a run of every tenant would take in, one row per tenant, written to an audit table.
+
+    Each tenant is ranked by its own events alone, also where two tenants share a session id.
+    ``as_of`` is by default the time of the latest event.
+    """
+    lines = transcript_lines(spark, folder)
+    ev = events(lines)
+    as_of = as_of or newest(ev, "ts")
+    own = ev.where(in_window(as_of, window)) if as_of else ev.limit(0)
+    profile = ops.session_profile(own.where("session_id is not null")
+                                  .withColumn("session_id", F.concat_ws("/", "org", "session_id")))
+    scored = materialise(profile.select("org", F.expr("substring(session_id, char_length(org) + 2)").alias("session_id"),
+                                        "self_ref", "started_at", ops.score_of(profile).alias("score")))
+    place = F.row_number().over(Window.partitionBy("org").orderBy(*ops.rank_order()))
+    ranked = scored.where("not self_ref").withColumn("rank", place).where(F.col("rank") <= limit)
+    summaries, _ = parse_summaries(read_table(spark, folder, "model_responses"))
+    known = summaries.select("session_id", F.lit(True).alias("summarised")).distinct()
+    rest = F.col("rank") > k
+    taken = ranked.join(known, "session_id", "left").groupBy("org").agg(
+        F.count("*").alias("analyzed"), F.count_if(~rest).alias("top_k"), F.count_if(rest).alias("rest"),
+        F.count_if(rest & F.col("summarised")).alias("summarised"))
+    seen = scored.groupBy("org").agg(F.count("*").alias("sessions"), F.count_if("self_ref").alias("self_review"))
+    record = (lines.select("org").distinct().join(seen, "org", "left").join(taken, "org", "left").na.fill(0)
+              .select("org", "sessions", "self_review", "analyzed", "top_k", "rest", "summarised",
+                      clustering_enabled(F.col("summarised")).alias("can_cluster")))
+    audit_path = audit_path or run_folder(spark, "fleet-audit")
+    record.write.parquet(audit_path)
+    return spark.read.parquet(audit_path)
+
+
 def first_user_prompt(spark: SparkSession, folder: str) -> DataFrame:
     """Each session's first real user prompt (meta and tool-result-only events skipped)."""
     prof = ops.session_profile(events(transcript_lines(spark, folder)))

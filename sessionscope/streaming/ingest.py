@@ -44,7 +44,7 @@ def _write_batch(frame: DataFrame, path: str, batch_id: int) -> None:
 
 
 def run_ingest(spark: SparkSession, landing_path: str, events_path: str, quarantine_path: str,
-               checkpoint_path: str, max_files_per_trigger: int = 1) -> dict:
+               checkpoint_path: str, max_files_per_trigger: int = 1) -> None:
     """Ingest every file now in the landing folder (in as many micro-batches as needed)
     and stop. Calling it again later picks up only files that landed since."""
     def per_batch(batch: DataFrame, batch_id: int) -> None:
@@ -64,8 +64,6 @@ def run_ingest(spark: SparkSession, landing_path: str, events_path: str, quarant
              .trigger(availableNow=True)
              .start())
     query.awaitTermination()
-    progress = query.recentProgress
-    return {"batches": len(progress), "rows": int(sum(p["numInputRows"] for p in progress))}
 
 
 def read_table_of_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
@@ -102,7 +100,7 @@ def session_metric_updates(lines: DataFrame) -> DataFrame:
 
 
 def run_session_metrics(spark: SparkSession, landing_path: str, updates_path: str, checkpoint_path: str,
-                        max_files_per_trigger: int = 1) -> dict:
+                        max_files_per_trigger: int = 1) -> None:
     """Fold every file now in the landing folder into the per-session state and stop.
 
     Each micro-batch writes the sessions it changed, tagged with the batch id.
@@ -117,8 +115,6 @@ def run_session_metrics(spark: SparkSession, landing_path: str, updates_path: st
              .trigger(availableNow=True)
              .start())
     query.awaitTermination()
-    progress = query.recentProgress
-    return {"batches": len(progress), "rows": int(sum(p["numInputRows"] for p in progress))}
 
 
 def current_session_metrics(spark: SparkSession, updates_path: str) -> DataFrame:

@@ -10,17 +10,20 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+#: Scans of fewer splits are small enough to be dealt out anew: at most 1 GB at Spark's split size.
+SMALL_SPLITS = 8
+
+
 def spread_scan(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer splits than the session has cores.
+    """Spread the scan of a small table over the session's cores.
 
     A Parquet split is at least one row group; a small table written as one row group
     is read by a single task, and every per-line parse and regular expression after it
-    runs on one core. Such a scan is re-dealt round-robin over the default parallelism.
-    A lake at cluster scale yields far more splits than cores and is left as it is, so
-    this costs nothing there. Filters and column pruning still reach the scan below the
-    exchange.
+    runs on one core. Only such a table is dealt out anew, so what moves is bounded by
+    ``SMALL_SPLITS`` splits, however many cores there are. Filters and column pruning
+    still reach the scan below the exchange.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
+    if df.rdd.getNumPartitions() >= min(cores, SMALL_SPLITS):
         return df
     return df.repartition(cores)

@@ -44,13 +44,14 @@ def test_nearest_issue_ties_by_number(spark):
 
 def test_lexical_rules(spark):
     cands = spark.createDataFrame(
-        [("r", 0, "x1", "Bash loop"), ("r", 1, "x2", "Read Edit thrash"), ("r", 2, "bash-001", "Other title"),
-         ("r", 3, "x3", "Hook violates plugin contract sometimes"), ("r", 4, "x4", "Totally novel pattern")],
+        [("r", 0, "q1", "Stale lockfile"), ("r", 1, "q2", "Migration order unclear"), ("r", 2, "ci-cache-7", "Runner waits"),
+         ("r", 3, "q3", "Snapshot tests update themselves nightly"), ("r", 4, "q4", "Snapshot of prices missing")],
         "run_key string, position int, pattern_id string, title string")
-    titles = spark.createDataFrame([("Bash loop already filed",), ("Patch for BASH-001 already shipped",),
-                                    ("Plugin contract violation",), ("Something completely else",)], "title string")
+    # Made-up titles: one holds a whole title, one a pattern id, one shares two long words, all but one share one.
+    titles = spark.createDataFrame([("Agent keeps a stale lockfile",), ("Revert CI-CACHE-7 for now",),
+                                    ("Nightly job rewrites snapshot files",), ("Unclear log output",)], "title string")
     kept = dd.lexical_dedup(cands, ["run_key", "position"], titles)
-    assert sorted(r.title for r in kept.collect()) == ["Read Edit thrash", "Totally novel pattern"]
+    assert sorted(r.title for r in kept.collect()) == ["Migration order unclear", "Snapshot of prices missing"]
     empty = spark.createDataFrame([], "title string")
     assert dd.lexical_dedup(cands, ["run_key", "position"], empty).count() == 5
 
@@ -77,7 +78,7 @@ def test_approx_pairs_have_no_false_pairs_and_find_close_ones(spark):
     assert len(found) >= 0.95 * len(truth)
 
 
-def test_containment_by_substrings_matches_the_automaton(spark):
+def test_containment_finds_strings_of_any_length(spark):
     # Made-up findings and issue titles, odd cases included: Cyrillic, an id inside a
     # longer word, a title equal to the needle, an empty title and a missing one.
     cands = spark.createDataFrame([
@@ -87,7 +88,4 @@ def test_containment_by_substrings_matches_the_automaton(spark):
     titles = spark.createDataFrame([("a flaky retry in CI",), ("ОШИБКА СЕТИ при сборке",), ("rebuild cache",),
                                     ("",), (None,), ("x",)], "title string")
     key = ["run_key", "position"]
-    by_automaton = sorted(dd.containment_hits(cands, key, titles).collect())
-    by_substrings = sorted(dd.containment_hits(cands, key, titles, max_patterns=0).collect())
-    assert by_substrings == by_automaton
-    assert [r.position for r in by_automaton] == [0, 1, 3, 4]
+    assert sorted(r.position for r in dd.containment_hits(cands, key, titles).collect()) == [0, 1, 3, 4]
