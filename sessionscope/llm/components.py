@@ -16,6 +16,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     joined, never gathered, and each round is written to the shared folder. Loops and repeated
     edges do no harm; a node without another neighbour is its own root.
     """
+    edges = written(edges.select("a", "b"), "graph-input")  # read twice below
     nodes = edges.select(F.explode(F.array("a", "b")).alias("node")).distinct()
     stars = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a != b").distinct()
     nodes, stars = written(nodes, "graph-nodes"), written(stars, "graph-edges")

@@ -80,13 +80,17 @@ class Region:
         self.codes, self.starts = np.concatenate(sets), np.concatenate([[0], np.cumsum(self.sizes)])
         self.root = np.arange(len(sets))
 
-    def distances(self, pivot: int, members: np.ndarray) -> np.ndarray:
-        """Distances of members to a pivot; those that link with it join its component."""
-        own = self.codes[self.starts[pivot]:self.starts[pivot + 1]]
+    def common(self, own: np.ndarray, members: np.ndarray) -> np.ndarray:
+        """How many shingles each member shares with a set."""
         each = [self.codes[self.starts[i]:self.starts[i + 1]] for i in members]
         values = np.concatenate(each)
         place = np.minimum(np.searchsorted(own, values), len(own) - 1)
-        common = np.add.reduceat((own[place] == values).astype(np.int64), np.cumsum([0, *map(len, each[:-1])]))
+        return np.add.reduceat((own[place] == values).astype(np.int64), np.cumsum([0, *map(len, each[:-1])]))
+
+    def distances(self, pivot: int, members: np.ndarray) -> np.ndarray:
+        """Distances of members to a pivot; those that link with it join its component."""
+        own = self.codes[self.starts[pivot]:self.starts[pivot + 1]]
+        common = np.concatenate([self.common(own, members[i:i + 256]) for i in range(0, len(members), 256)])
         union = self.sizes[members] + len(own) - common
         for root in np.unique(self.root[members[100 * common >= self.percent * union]]):
             low, high = sorted((root, self.root[pivot]))
@@ -114,6 +118,35 @@ class Region:
         return self.root
 
 
+def with_possible_partners(docs: DataFrame, words: int, percent: int, rounds: int = 3) -> DataFrame:
+    """Ids of the documents that may link with another: (doc_id).
+
+    A link shares at least ``percent`` of the shingles of either set. Shingles that one document
+    alone holds are shared with none, so a document with too many of them has no partner. Without
+    it others may have too many in turn, so this is repeated among those that are left.
+    """
+    def shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        of = Shingles(words)
+        for batch in batches:
+            found = [of(x) for x in utf8_rows(batch["text"])]
+            sizes = np.array([len(s) for s in found])
+            if sizes.sum():
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.concatenate(found).view(np.int64)), pa.array(np.repeat(batch["doc_id"].to_numpy(), sizes))],
+                    ["shingle", "doc_id"])
+
+    left = docs
+    for _ in range(rounds):
+        held = left.mapInArrow(shingles, "shingle long, doc_id long").groupBy("shingle").agg(
+            F.count("*").alias("holders"), F.min("doc_id").alias("doc_id"))
+        alone = held.where("holders = 1").groupBy("doc_id").agg(F.count("*").alias("alone"))
+        open_ids = docs.select("doc_id", "n_shingles").join(alone, "doc_id", "left").where(
+            100 * (F.col("n_shingles") - F.coalesce("alone", F.lit(0))) >= percent * F.col("n_shingles"))
+        ids = written(open_ids.select("doc_id"), "possible-partners")
+        docs = left = left.join(ids, "doc_id", "left_semi")
+    return ids
+
+
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """Per document the size of its shingle set and its component: (doc_id, n_shingles, component_id).
 
@@ -133,7 +166,8 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
 
     known = written(docs.mapInArrow(sizes, "doc_id long, n_shingles long, set_key long"), "shingle-sets")
     full = known.where("n_shingles > 0")
-    firsts = full.groupBy("set_key").agg(F.min("doc_id").alias("doc_id"))
+    firsts = full.groupBy("set_key").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"))
+    possible = with_possible_partners(docs.join(firsts.select("doc_id", "n_shingles"), "doc_id"), words, percent)
 
     def part_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         of = Shingles(words)
@@ -143,7 +177,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
                                               pa.array(np.repeat(batch["doc_id"].to_numpy(), [len(p) for p in found]))], ["part", "node"])
 
     same = Window.partitionBy("part").orderBy("node")
-    rows = docs.join(firsts.select("doc_id"), "doc_id").mapInArrow(part_rows, "part long, node long")
+    rows = docs.join(possible, "doc_id").mapInArrow(part_rows, "part long, node long")
     ties = rows.select("node", F.lag("node").over(same).alias("before")).where("before is not null and before != node")
     regions = connected_components(ties.select(F.col("node").alias("a"), F.col("before").alias("b")).distinct())
 
@@ -154,10 +188,11 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
             yield pa.RecordBatch.from_arrays([batch["root"], batch["doc_id"], codes], ["root", "doc_id", "codes"])
 
     def join(region: pa.Table) -> pa.Table:
-        region = region.sort_by("doc_id")
         ids = region["doc_id"].to_numpy()
-        root = Region([np.frombuffer(x.as_py(), np.uint64) for x in region["codes"]], percent).join()
-        return pa.table({"doc_id": ids, "linked": ids[root]})
+        order = np.argsort(ids, kind="stable")
+        found = [x.view(np.uint64) for x in utf8_rows(region["codes"])]
+        root = Region([found[i] for i in order], percent).join()
+        return pa.table({"doc_id": ids[order], "linked": ids[order][root]})
 
     members = docs.join(regions.withColumnRenamed("node", "doc_id"), "doc_id").select("root", "doc_id", "text")
     linked = (members.mapInArrow(sets, "root long, doc_id long, codes binary")
