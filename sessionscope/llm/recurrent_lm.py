@@ -2,7 +2,8 @@
 
 Words are predicted in two steps, their class and then the word inside it. Training walks through
 the documents in short windows, propagates errors inside a window only and carries the state on;
-each task trains a copy on its own documents and the copies are averaged after every round. Words
+each task trains a copy on its own documents and the copies are averaged after every round. The
+rounds together pass over every training document once. Words
 outside the model's vocabulary share one symbol, whose probability is divided among them by their
 smoothed counts over all training documents.
 """
@@ -144,7 +145,7 @@ def train(network: Network, documents: list[np.ndarray], lanes: int = 64, window
     for start in range(0, len(targets), window):
         live = int((owner[start] >= 0).sum())
         targets, owner, first, state, last = targets[:, :live], owner[:, :live], first[:, :live], state[:live], last[:live]
-        learn, states, kept = {k: np.zeros_like(p) for k, p in parts.items()}, [], []
+        learn, states, kept = {k: np.zeros_like(p) for k, p in parts.items() if k != "input"}, [], []
         span = range(start, min(start + window, len(targets)))
         for t in span:
             state = np.where(first[t][:, None], np.float32(0), state)
@@ -155,19 +156,23 @@ def train(network: Network, documents: list[np.ndarray], lanes: int = 64, window
         real = (owner[start:start + window] >= 0).ravel()
         back = np.zeros((len(real), size), np.float32)
         _, back[real] = network.outputs(np.concatenate(states)[real], targets[start:start + window].ravel()[real], learn)
-        back, later = back.reshape(len(kept), -1, size), np.zeros_like(state)
+        back, later, to_input = back.reshape(len(kept), -1, size), np.zeros_like(state), []
         for t, (symbols, old, reset, update, fresh, looped) in reversed(list(enumerate(kept))):
             g = back[t] + later
             to_fresh = g * (1 - update) * (1 - fresh * fresh)
             to_gates = np.concatenate([to_fresh * looped * reset * (1 - reset), g * (old - fresh) * update * (1 - update)], 1)
             through = np.concatenate([to_gates, to_fresh * reset], 1)
-            np.add.at(learn["input"], symbols, np.concatenate([to_gates, to_fresh], 1))
+            to_input.append(np.concatenate([to_gates, to_fresh], 1))
             learn["loop"] += old.T @ through
             later = np.where(first[start + t][:, None], np.float32(0), g * update + through @ parts["loop"].T)
+        met, place = np.unique(np.concatenate([facts[0] for facts in reversed(kept)]), return_inverse=True)
+        learn["input"] = np.zeros((len(met), 3 * size), np.float32)
+        np.add.at(learn["input"], place, np.concatenate(to_input))
         for k, slope in learn.items():
+            at = met if k == "input" else slice(None)  # inputs of other symbols stay as they are
             slope /= max(1, real.sum()) ** 0.5
-            seen[k] += slope * slope
-            parts[k] += np.float32(rate) * slope / np.sqrt(seen[k])
+            seen[k][at] += slope * slope
+            parts[k][at] += np.float32(rate) * slope / np.sqrt(seen[k][at])
     return network
 
 
@@ -198,23 +203,22 @@ def words_of(batch: pa.RecordBatch, powers: Powers) -> list[np.ndarray]:
     return [word_hashes(LOWER[x], powers)[0] for x in utf8_rows(batch["text"])]
 
 
-def frequent_words(docs: DataFrame, sample: int, size: int) -> np.ndarray:
-    """Hashes of the most frequent words of at most ``sample`` documents, most frequent first."""
+def frequent_words(docs: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the most frequent words of all documents, most frequent first, and their counts."""
     powers = Powers()
 
     def counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found, n = np.unique(np.concatenate(words_of(batch, powers)), return_counts=True)
+            found, n = np.unique(np.concatenate([*words_of(batch, powers), np.zeros(0, np.uint64)]), return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n)], ["word", "n"])
 
-    chosen = docs.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
-    found = docs.join(F.broadcast(chosen), "doc_id").mapInArrow(counts, "word long, n long")  # ids of the sample
-    top = found.groupBy("word").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "word").limit(size)
-    return np.array([r.word for r in top.collect()], np.int64).view(np.uint64)
+    found = docs.mapInArrow(counts, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    top = found.orderBy(F.desc("n"), "word").limit(size).collect()
+    return np.array([r.word for r in top], np.int64).view(np.uint64), np.array([r.n for r in top], np.int64)
 
 
-def train_network(docs: DataFrame, vocabulary: Vocabulary, side: int, state: int, share: float, rounds: int) -> Network:
-    """Train on a share of the documents in every task, and average the copies after each round."""
+def train_network(docs: DataFrame, vocabulary: Vocabulary, side: int, state: int, rounds: int) -> Network:
+    """Train in every task and average the copies after each round; each document is in one round."""
     network, powers = Network.new(side, state), Powers()
     for turn in range(rounds):
         def copies(batches: Iterator[pa.RecordBatch], start: Network = network) -> Iterator[pa.RecordBatch]:
@@ -228,7 +232,7 @@ def train_network(docs: DataFrame, vocabulary: Vocabulary, side: int, state: int
                 yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(flat))), pa.array(flat * np.float64(tokens)),
                                                   pa.array(np.full(len(flat), float(tokens)))], ["place", "sum", "weight"])
 
-        drawn = docs.where(F.pmod(F.xxhash64("doc_id", F.lit(turn)), F.lit(1_000_000)) < int(share * 1_000_000))
+        drawn = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(rounds)) == turn)
         mean = (drawn.mapInArrow(copies, "place long, sum double, weight double").groupBy("place")
                 .agg((F.sum("sum") / F.sum("weight")).alias("value")).toPandas().sort_values("place"))
         if len(mean):
@@ -237,38 +241,21 @@ def train_network(docs: DataFrame, vocabulary: Vocabulary, side: int, state: int
 
 
 def language_scores(docs: DataFrame, folds: int = 10, side: int = 40, state: int = 16, listed: int = 65536,
-                    sample: int = 4000, share: float = 0.03, rounds: int = 3) -> DataFrame:
+                    rounds: int = 3) -> DataFrame:
     """Log10 probability of every whole document by the network and by single words.
 
-    Learns from documents outside fold 0. Returns (doc_id, held_out, n_tokens, n_known,
-    train_tokens, base_score, score). The ``listed`` most frequent words of a sample are counted
-    where they stand; all others are counted and looked up by a shuffle. Missing and empty texts
+    Learns from all documents outside fold 0. Returns (doc_id, held_out, n_tokens, n_known,
+    train_tokens, base_score, score). The counts of the ``listed`` most frequent words are
+    sent to every task; those of all others are looked up by a shuffle. Missing and empty texts
     are one end. Rows without an id are left out.
     """
     docs = texts_of(docs).withColumn("held_out", fold_of(F.col("doc_id"), folds) == 0)
     learning = docs.where("not held_out").select("doc_id", "text")
-    vocabulary = Vocabulary(frequent_words(learning, sample, listed), side)
-    network = train_network(learning, vocabulary, side, state, share, rounds)
+    words, times = frequent_words(learning, listed)
+    vocabulary, counts, ends = Vocabulary(words, side), times[np.argsort(words)].astype(float), learning.count()
+    network = train_network(learning, vocabulary, side, state, rounds)
     powers = Powers()
 
-    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Listed words of all training documents, and the end (place -1)."""
-        total, ends = np.zeros(len(vocabulary.known), np.int64), 0
-        for batch in batches:
-            at = vocabulary.places(np.concatenate([*words_of(batch, powers), np.zeros(0, np.uint64)]))
-            total += np.bincount(at[at >= 0], minlength=len(total))
-            ends += batch.num_rows
-        used = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(np.append(used, -1)), pa.array(np.append(total[used], ends))], ["place", "n"])
-
-    rows = learning.mapInArrow(counted, "place long, n long").groupBy("place").agg(F.sum("n").alias("n")).collect()
-    counts, ends = np.zeros(len(vocabulary.known)), 0
-    for r in rows:  # at most one row per listed word
-        if r.place < 0:
-            ends = r.n
-        else:
-            counts[r.place] = r.n
-
     def others(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Words outside the list, once per document."""
         for batch in batches:

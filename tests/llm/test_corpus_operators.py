@@ -12,6 +12,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+from sessionscope.llm import recurrent_lm
 from sessionscope.llm.decontamination import find_leaks, without_leaks
 from sessionscope.llm.fingerprints import fingerprint_edits
 from sessionscope.llm.jaccard_join import near_duplicates
@@ -142,7 +143,7 @@ def test_folding_and_exceptions():
 
 
 def test_language_scores(docs, nothing):
-    found = by_id(language_scores(docs, folds=5, side=8, state=4, listed=10, rounds=1, share=1.0))
+    found = by_id(language_scores(docs, folds=5, side=8, state=4, listed=10, rounds=1))
     tokens = {i * 3: ("".join(c.lower() if c < "\x80" else c for c in t or "")).encode().split() + [None] for i, t in enumerate(odd_texts())}
     counts: dict = {}
     for i, own in tokens.items():
@@ -156,6 +157,22 @@ def test_language_scores(docs, nothing):
     assert language_scores(nothing).count() == 0
 
 
+def test_language_model_learns_from_every_document(spark, monkeypatch):
+    rows = [(i, f"w{i} w{i} common") for i in range(5000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    learned, train = spark.sparkContext.accumulator(0), recurrent_lm.train
+
+    def counted(network, documents):
+        learned.add(len(documents))
+        return train(network, documents)
+
+    monkeypatch.setattr(recurrent_lm, "train", counted)
+    scores = language_scores(docs, side=4, state=2)
+    assert learned.value == scores.where("not held_out").count() > 4000
+    words, times = recurrent_lm.frequent_words(docs, 10_000)
+    assert len(words) == 5001 and times[:2].tolist() == [5000, 2]
+
+
 def test_archives_read_back(spark):
     html = ["<p>same</p>", "<p>same</p>", None, "", "<b>é</b>" * 5000, *(f"<p>{prose(i, 300)}</p>" for i in range(400))]
     pages = spark.createDataFrame([(i, f"http://x.org/ä {i}", h) for i, h in enumerate(html)], "page_id long, url string, html string")
