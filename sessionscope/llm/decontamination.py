@@ -1,8 +1,9 @@
 """Finds benchmark questions in documents, also with other numbers, names or units in them.
 
 Texts become templates: numbers, units after a number and capitalised words inside a sentence
-turn into typed placeholders, other words are lower-cased without punctuation. Windows of
-template words are joined by hash. What stands in the slots must then agree: each value of the
+turn into typed placeholders, other words are lower-cased without punctuation. Neighbouring names
+or numbers share one placeholder, so that a value may have more words than the one it replaces.
+Windows of template words are joined by hash. What stands in the slots must then agree: each value of the
 question must always be replaced by the same value.
 """
 
@@ -10,7 +11,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sessionscope.llm.texts import texts_of
@@ -44,57 +45,75 @@ def template_words(words: str) -> Column:
         else coalesce(nullif(regexp_replace(lower(w), '[^\\p{{L}}\\p{{N}}]+', ''), ''), w) end)""")
 
 
-def windows_of(texts: DataFrame, key: str, lengths: list[int]) -> DataFrame:
-    """A row per window of template words: (key, words, template, at, length, window)."""
+def templates_of(texts: DataFrame, key: str) -> DataFrame:
+    """Per text its raw words, their template, where each placeholder or word starts, and hashes of these."""
     words = texts.select(key, raw_words(F.col("text")).alias("words"), F.col("text").rlike("[0-9]").alias("digits"))
     words = words.select(key, "words", template_words("words").alias("template"))
-    hashed = words.select("*", F.transform("template", lambda w: F.xxhash64(w)).alias("codes"))
+    starts = F.expr(f"""if(size(words) = 0, array(), filter(sequence(1, size(words)), i -> not (
+        template[i - 1] in ('{NAME}', '{NUMBER}') and i > 1 and get(template, i - 2) = template[i - 1]
+        and not get(words, i - 2) rlike '[.,;:!?)]$')))""")
+    return words.select("*", starts.alias("starts")).select(
+        "*", F.expr("transform(starts, i -> xxhash64(template[i - 1]))").alias("codes"))
 
+
+def windows_of(templates: DataFrame, lengths: list[int]) -> DataFrame:
+    """A row per window of a template: the columns of the template, at, length, window."""
     def of_length(n: int) -> DataFrame:
         spans = F.expr(f"""if(size(codes) < {n}, array(),
                            transform(sequence(1, size(codes) - {n} + 1), i -> xxhash64(slice(codes, i, {n}))))""")
         # As a column first, the windows become rows in compiled code, which doesn't copy the rest of the
         # row for each. The outer form keeps the optimizer from computing them once more to skip short texts.
-        return hashed.select(key, "words", "template", spans.alias("spans")).select(
-            key, "words", "template", F.lit(n).alias("length"), F.posexplode_outer("spans").alias("place", "window")).withColumn(
+        return templates.select("*", spans.alias("spans")).select(
+            *templates.columns, F.lit(n).alias("length"), F.posexplode_outer("spans").alias("place", "window")).withColumn(
             "at", F.col("place") + 1).drop("place")
 
     return reduce(DataFrame.union, map(of_length, lengths))
 
 
-def slots_of(words: str, template: str) -> Column:
+def slots_of() -> Column:
     """The slot values in a window, in order."""
-    return F.expr(f"""transform(filter(sequence(at, at + length - 1), i -> {template}[i - 1] in ('{NUMBER}', '{NAME}', '{UNIT}')),
-                      i -> regexp_replace({words}[i - 1], '[.,;:!?]+$', ''))""")
+    return F.expr(f"""transform(filter(sequence(at, at + length - 1), i -> template[starts[i - 1] - 1] in ('{NUMBER}', '{NAME}', '{UNIT}')),
+                      i -> regexp_replace(array_join(slice(words, starts[i - 1], coalesce(get(starts, i), size(words) + 1) - starts[i - 1]), ' '),
+                                          '[.,;:!?]+$', ''))""")
 
 
-def find_leaks(docs: DataFrame, benchmark: DataFrame, window: int = 8, least_share: float = 0.5) -> DataFrame:
+def find_leaks(docs: DataFrame, benchmark: DataFrame, window: int = 8, least_share: float = 0.5, drift: int = 4) -> DataFrame:
     """Questions held by documents: (doc_id, item_id, share, exact, slots).
 
-    A question of fewer words than ``window`` is one window. A document holds a question if
-    ``least_share`` of its windows stand there at one distance and no value of a slot is
-    replaced by two. ``exact`` is true where all slots kept their values. Missing and empty
-    texts hold nothing and are never held; repeated rows give one row; other columns are ignored.
+    A question of fewer words than ``window`` is one window. Where a window stands in a document,
+    the whole question is laid beside it, also at distances up to ``drift`` words further on where
+    other windows stand, as after an inserted word. ``share`` is one less the missing words per
+    window of the question, so a passage counts by its windows and an altered word by one. A
+    document holds a question from ``least_share`` if no value of a slot is replaced by two.
+    ``exact`` is true where all slots kept their values. Missing and empty texts hold nothing and
+    are never held; repeated rows give one row; other columns are ignored.
     """
     items = benchmark.select(F.col("item_id").cast("long").alias("item_id"), F.col("text").cast("string").alias("text"))
-    items = items.where("item_id is not null and text is not null").dropDuplicates(["item_id"])
-    sized = items.withColumn("length", F.least(F.size(raw_words(F.col("text"))), F.lit(window))).where("length > 0")
+    items = templates_of(items.where("item_id is not null and text is not null").dropDuplicates(["item_id"]), "item_id")
+    sized = items.select("item_id", F.least(F.size("codes"), F.lit(window)).alias("length")).where("length > 0")
     lengths = sorted(r.length for r in sized.select("length").distinct().collect())  # at most `window` rows
     if not lengths:
         return docs.sparkSession.createDataFrame([], "doc_id long, item_id long, share double, exact boolean, slots int")
-    own = (windows_of(items, "item_id", lengths).join(sized.select("item_id", "length"), ["item_id", "length"])
-           .select("item_id", "length", F.col("at").alias("item_at"), "window", slots_of("words", "template").alias("item_slots")))
-    totals = own.groupBy("item_id").agg(F.count("*").alias("windows"))
+    own = (windows_of(items, lengths).join(sized, ["item_id", "length"])
+           .select("item_id", "length", F.col("at").alias("item_at"), "window", F.size("codes").alias("item_size"), slots_of().alias("item_slots")))
+    whole_items = items.select("item_id", F.col("codes").alias("item_codes"))
     if own.count() <= BROADCAST_WINDOWS:
         own = F.broadcast(own)
-    met = (windows_of(texts_of(docs), "doc_id", lengths).join(own, ["window", "length"])
-           .select("doc_id", "item_id", "item_at", (F.col("at") - F.col("item_at")).alias("distance"),
-                   F.arrays_zip("item_slots", slots_of("words", "template").alias("slots")).alias("pairs")))
-    met = met.groupBy("doc_id", "item_id", "distance", "item_at").agg(F.first("pairs").alias("pairs"))
-    placed = met.groupBy("doc_id", "item_id", "distance").agg(
-        F.count("*").alias("matched"), F.array_distinct(F.flatten(F.collect_list("pairs"))).alias("pairs"))
-    whole = placed.join(totals, "item_id").select(
-        "doc_id", "item_id", (F.col("matched") / F.col("windows")).alias("share"),
+    met = (windows_of(templates_of(texts_of(docs), "doc_id"), lengths).join(own, ["window", "length"])
+           .select("doc_id", "item_id", "length", (F.col("at") - F.col("item_at")).alias("distance"),
+                   F.expr("transform(sequence(0, item_size - 1), i -> get(codes, i + at - item_at))").alias("beside"),
+                   F.arrays_zip("item_slots", slots_of().alias("slots")).alias("pairs")))
+    placed = met.groupBy("doc_id", "item_id", "length", "distance").agg(
+        F.first("beside").alias("beside"), F.array_distinct(F.flatten(F.collect_set("pairs"))).alias("pairs"))
+    placed = placed.join(whole_items, "item_id").select(
+        "doc_id", "item_id", "distance", "pairs", (F.size("item_codes") - F.col("length") + 1).alias("windows"), F.size("item_codes").alias("words"),
+        F.expr("filter(sequence(0, size(item_codes) - 1), i -> item_codes[i] = beside[i])").alias("found"))
+    near = Window.partitionBy("doc_id", "item_id").orderBy("distance").rangeBetween(0, drift)
+    joined = [F.array_distinct(F.flatten(F.collect_list(c).over(near))).alias(c) for c in ("found", "pairs")]
+    placed = placed.select("doc_id", "item_id", "windows", "words", F.struct("found", "pairs").alias("alone"), F.struct(*joined).alias("joined"))
+    placed = placed.select("doc_id", "item_id", "windows", "words", F.explode(F.array("alone", "joined")).alias("held")).select("*", "held.*")
+    whole = placed.select(
+        "doc_id", "item_id", (1 - (F.col("words") - F.size("found")) / F.col("windows")).alias("share"),
         F.expr("size(array_distinct(transform(pairs, p -> p.item_slots))) = size(pairs)").alias("consistent"),
         F.expr("forall(pairs, p -> p.item_slots <=> p.slots)").alias("exact"), F.size("pairs").alias("slots"))
     whole = whole.where((F.col("share") >= least_share) & F.col("consistent"))

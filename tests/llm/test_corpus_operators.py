@@ -124,6 +124,18 @@ def test_questions_are_found_with_other_values(spark, nothing):
     assert find_leaks(docs, benchmark.where("false")).count() == 0 and find_leaks(nothing, benchmark).count() == 0
 
 
+def test_questions_are_found_with_longer_names_and_altered_words(spark):
+    words = prose(11, 30).split()
+    words[14] = "Paris"
+    short = prose(12, 18).split()
+    texts = [" ".join(words), " ".join(words).replace("Paris", "New York"), " ".join([*words[:14], "quite", *words[14:]]),
+             " ".join(words[:14] + words[15:]), " ".join([*short[:9], "altered", *short[10:]]), " ".join(words[:17])]
+    docs = spark.createDataFrame([(i, f"so {t} and on") for i, t in enumerate(texts)], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(1, texts[0]), (2, " ".join(short))], "item_id long, text string")
+    found = {(r.doc_id, r.item_id): r.exact for r in find_leaks(docs, benchmark).collect()}
+    assert found == {(0, 1): True, (1, 1): False, (2, 1): True, (3, 1): True, (4, 2): True}
+
+
 def test_labels_are_learned(spark, nothing):
     rows = [(i, prose(i, 60) + (" !!! ### " * 9 if i % 3 == 0 else " ") + ("grobnik" if i % 4 == 0 else "")) for i in range(240)]
     docs = spark.createDataFrame([*rows, (900, None)], "doc_id long, text string")
