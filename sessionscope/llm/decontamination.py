@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sessionscope.llm.texts import texts_of
+from sessionscope.llm.texts import texts_of, written
 
 #: Units that follow a number in exercises.
 UNITS = ("km", "m", "cm", "mm", "kg", "g", "mg", "t", "l", "ml", "s", "min", "h", "hours", "minutes", "seconds", "days",
@@ -33,22 +33,23 @@ def raw_words(text: Column) -> Column:
 def template_words(words: str) -> Column:
     """The template of an array column of raw words, word for word; punctuation alone stays as it is.
 
-    A column ``digits`` tells whether the text has any; without them most words need one look.
+    A column ``digits`` tells whether the text has any; without them most words need one look. A
+    column ``inside`` tells whether the text is read as if it stood inside a sentence.
     """
     units = "|".join("\\" + u if u == "$" else u for u in UNITS)
     return F.expr(rf"""transform({words}, (w, i) -> case
         when not digits and w rlike '^\\p{{Ll}}+$' then w
         when w rlike '^[^\\p{{L}}]*[0-9][^\\p{{L}}]*$' then '{NUMBER}'
         when i > 0 and {words}[i - 1] rlike '[0-9][^\\p{{L}}]*$' and lower(w) rlike '^({units})[.,;:!?]*$' then '{UNIT}'
-        when i > 0 and w rlike '^\\p{{Lu}}\\p{{Ll}}' and not {words}[i - 1] rlike '[.!?:]["»)]*$' then '{NAME}'
+        when (i > 0 or inside) and w rlike '^\\p{{Lu}}\\p{{Ll}}' and (i = 0 or not get({words}, i - 1) rlike '[.!?:]["»)]*$') then '{NAME}'
         when w rlike '^[\\p{{L}}]+$' then lower(w)
         else coalesce(nullif(regexp_replace(lower(w), '[^\\p{{L}}\\p{{N}}]+', ''), ''), w) end)""")
 
 
-def templates_of(texts: DataFrame, key: str) -> DataFrame:
+def templates_of(texts: DataFrame, key: str, inside: Column) -> DataFrame:
     """Per text its raw words, their template, where each placeholder or word starts, and hashes of these."""
-    words = texts.select(key, raw_words(F.col("text")).alias("words"), F.col("text").rlike("[0-9]").alias("digits"))
-    words = words.select(key, "words", template_words("words").alias("template"))
+    words = texts.select(key, inside.alias("inside"), raw_words(F.col("text")).alias("words"), F.col("text").rlike("[0-9]").alias("digits"))
+    words = words.select(key, "inside", "words", template_words("words").alias("template"))
     starts = F.expr(f"""if(size(words) = 0, array(), filter(sequence(1, size(words)), i -> not (
         template[i - 1] in ('{NAME}', '{NUMBER}') and i > 1 and get(template, i - 2) = template[i - 1]
         and not get(words, i - 2) rlike '[.,;:!?)]$')))""")
@@ -80,7 +81,9 @@ def slots_of() -> Column:
 def find_leaks(docs: DataFrame, benchmark: DataFrame, window: int = 8, least_share: float = 0.5, drift: int = 4) -> DataFrame:
     """Questions held by documents: (doc_id, item_id, share, exact, slots).
 
-    A question of fewer words than ``window`` is one window. Where a window stands in a document,
+    A question of fewer words than ``window`` is one window. A capitalised first word looks like a
+    name in a document where no sentence ends before it, so such questions are also read that way,
+    and the word itself must then stand there. Where a window stands in a document,
     the whole question is laid beside it, also at distances up to ``drift`` words further on where
     other windows stand, as after an inserted word. ``share`` is one less the missing words per
     window of the question, so a passage counts by its windows and an altered word by one. A
@@ -89,26 +92,39 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, window: int = 8, least_sha
     are never held; repeated rows give one row; other columns are ignored.
     """
     items = benchmark.select(F.col("item_id").cast("long").alias("item_id"), F.col("text").cast("string").alias("text"))
-    items = templates_of(items.where("item_id is not null and text is not null").dropDuplicates(["item_id"]), "item_id")
-    sized = items.select("item_id", F.least(F.size("codes"), F.lit(window)).alias("length")).where("length > 0")
+    items = items.where("item_id is not null and text is not null").dropDuplicates(["item_id"])
+    readings = F.when(F.col("text").rlike(r"^[\s\p{Z}]*\p{Lu}\p{Ll}"), F.array(F.lit(False), F.lit(True))).otherwise(F.array(F.lit(False)))
+    items = written(templates_of(items.withColumn("reading", F.explode(readings)), "item_id", F.col("reading")), "question-templates")
+    sized = items.select("item_id", "inside", F.least(F.size("codes"), F.lit(window)).alias("length")).where("length > 0")
     lengths = sorted(r.length for r in sized.select("length").distinct().collect())  # at most `window` rows
     if not lengths:
         return docs.sparkSession.createDataFrame([], "doc_id long, item_id long, share double, exact boolean, slots int")
-    own = (windows_of(items, lengths).join(sized, ["item_id", "length"])
-           .select("item_id", "length", F.col("at").alias("item_at"), "window", F.size("codes").alias("item_size"), slots_of().alias("item_slots")))
-    whole_items = items.select("item_id", F.col("codes").alias("item_codes"))
+    first = F.when(F.col("inside") & (F.col("at") == 1), F.regexp_replace(F.col("words")[0], "[.,;:!?]+$", ""))
+    own = (windows_of(items, lengths).join(sized, ["item_id", "inside", "length"])
+           .select("item_id", F.col("inside").alias("reading"), "length", F.col("at").alias("item_at"), "window",
+                   F.expr(f"at = 1 and template[0] in ('{NAME}', '{NUMBER}')").alias("opens"),
+                   F.expr(f"at + length > size(codes) and template[size(template) - 1] in ('{NAME}', '{NUMBER}')").alias("closes"),
+                   F.size("codes").alias("item_size"), slots_of().alias("item_slots"), first.alias("first")))
+    whole_items = items.select("item_id", F.col("inside").alias("reading"), F.col("codes").alias("item_codes"))
     if own.count() <= BROADCAST_WINDOWS:
         own = F.broadcast(own)
-    met = (windows_of(templates_of(texts_of(docs), "doc_id"), lengths).join(own, ["window", "length"])
-           .select("doc_id", "item_id", "length", (F.col("at") - F.col("item_at")).alias("distance"),
+    met = (windows_of(templates_of(texts_of(docs), "doc_id", F.lit(False)), lengths).join(own, ["window", "length"])
+           .withColumn("slots", slots_of())
+           # Names or numbers right before or after the question share a placeholder with its own.
+           .withColumn("slots", F.expr("""transform(slots, (v, i) -> case
+               when opens and i = 0 and endswith(v, concat(' ', item_slots[0])) then item_slots[0]
+               when closes and i = size(slots) - 1 and startswith(v, concat(item_slots[i], ' ')) then item_slots[i]
+               else v end)"""))
+           .select("doc_id", "item_id", "reading", "length", (F.col("at") - F.col("item_at")).alias("distance"),
                    F.expr("transform(sequence(0, item_size - 1), i -> get(codes, i + at - item_at))").alias("beside"),
-                   F.arrays_zip("item_slots", slots_of().alias("slots")).alias("pairs")))
-    placed = met.groupBy("doc_id", "item_id", "length", "distance").agg(
-        F.first("beside").alias("beside"), F.array_distinct(F.flatten(F.collect_set("pairs"))).alias("pairs"))
-    placed = placed.join(whole_items, "item_id").select(
-        "doc_id", "item_id", "distance", "pairs", (F.size("item_codes") - F.col("length") + 1).alias("windows"), F.size("item_codes").alias("words"),
+                   F.expr("first is null or contains(concat(' ', slots[0], ' '), concat(' ', first, ' '))").alias("opened"),
+                   F.arrays_zip("item_slots", "slots").alias("pairs")))
+    placed = met.groupBy("doc_id", "item_id", "reading", "length", "distance").agg(
+        F.bool_and("opened").alias("opened"), F.first("beside").alias("beside"), F.array_distinct(F.flatten(F.collect_set("pairs"))).alias("pairs"))
+    placed = placed.where("opened").join(whole_items, ["item_id", "reading"]).select(
+        "doc_id", "item_id", "reading", "distance", "pairs", (F.size("item_codes") - F.col("length") + 1).alias("windows"), F.size("item_codes").alias("words"),
         F.expr("filter(sequence(0, size(item_codes) - 1), i -> item_codes[i] = beside[i])").alias("found"))
-    near = Window.partitionBy("doc_id", "item_id").orderBy("distance").rangeBetween(0, drift)
+    near = Window.partitionBy("doc_id", "item_id", "reading").orderBy("distance").rangeBetween(0, drift)
     joined = [F.array_distinct(F.flatten(F.collect_list(c).over(near))).alias(c) for c in ("found", "pairs")]
     placed = placed.select("doc_id", "item_id", "windows", "words", F.struct("found", "pairs").alias("alone"), F.struct(*joined).alias("joined"))
     placed = placed.select("doc_id", "item_id", "windows", "words", F.explode(F.array("alone", "joined")).alias("held")).select("*", "held.*")

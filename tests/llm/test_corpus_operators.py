@@ -136,6 +136,15 @@ def test_questions_are_found_with_longer_names_and_altered_words(spark):
     assert found == {(0, 1): True, (1, 1): False, (2, 1): True, (3, 1): True, (4, 2): True}
 
 
+def test_short_questions_are_found_inside_sentences(spark):
+    question = "What is the capital of France?"
+    texts = [question, f"They asked {question}", f"Capital Cities\n{question} Paris", "They asked What is the capital of Spain?",
+             "Paris is the capital of France", "We know Paris is the capital of France", f"Anna {question}"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    benchmark = spark.createDataFrame([(1, question)], "item_id long, text string")
+    assert {r.doc_id: r.exact for r in find_leaks(docs, benchmark).collect()} == {0: True, 1: True, 2: True, 3: False, 6: True}
+
+
 def test_labels_are_learned(spark, nothing):
     rows = [(i, prose(i, 60) + (" !!! ### " * 9 if i % 3 == 0 else " ") + ("grobnik" if i % 4 == 0 else "")) for i in range(240)]
     docs = spark.createDataFrame([*rows, (900, None)], "doc_id long, text string")
