@@ -50,18 +50,21 @@ def set_key(codes: np.ndarray) -> int:
     return int(mixed(both[:1] * np.uint64(3) + mixed(both[1:]))[:1].view(np.int64)[0])
 
 
-def parts(codes: np.ndarray, percent: int, spare: int = 1) -> np.ndarray:
+def parts(codes: np.ndarray, percent: int) -> np.ndarray:
     """Hashes of the parts of a set, of which any set with at least ``percent`` similarity shares one.
 
     Sizes fall into classes of one such ratio, so a partner is in the same class or the next.
-    ``spare`` more parts than needed let empty parts be left out where a set has no more of them.
+    Spare parts, a fifth more than needed, let empty parts be left out where a set has no more of
+    them. Empty parts are equal in all sets of a class and would tie unrelated documents.
     """
     t = percent / 100
     size, found = len(codes), []
     own = floor(log(size) / log(1 / t) + 1e-9) if t < 1 else 0
     for c in ({own, own - 1} if t < 1 else {0}):
         high = ceil((1 / t) ** (c + 1)) if t < 1 else size
-        count = floor((1 - t) / (1 + t) * (high + high / t) + 1e-9) + 1 + spare
+        needed = floor((1 - t) / (1 + t) * (high + high / t) + 1e-9) + 1
+        spare = 2 + needed // 5
+        count = needed + spare
         edges = np.searchsorted(codes, np.array([(i << 64) // count for i in range(count)], np.uint64))
         full = np.diff(np.append(edges, size)) > 0
         sums = np.zeros(count, np.uint64)

@@ -15,7 +15,7 @@ from tokenizers import Tokenizer
 from sessionscope.llm import recurrent_lm
 from sessionscope.llm.decontamination import find_leaks, without_leaks
 from sessionscope.llm.fingerprints import fingerprint_edits
-from sessionscope.llm.jaccard_join import near_duplicates
+from sessionscope.llm.jaccard_join import near_duplicates, parts
 from sessionscope.llm.packing import Search, pack, token_pieces
 from sessionscope.llm.quality import fit_quality, score_quality
 from sessionscope.llm.recurrent_lm import language_scores
@@ -111,6 +111,14 @@ def test_components_of_similar_documents(docs, nothing, size, percent):
     assert near_duplicates(nothing).count() == 0
 
 
+@pytest.mark.parametrize("percent", [80, 90])
+def test_unrelated_sets_share_no_part(percent):
+    draw = np.random.default_rng(7)
+    for size in (30, 300, 1000, 5000, 20_000):
+        found = [np.unique(parts(np.unique(draw.integers(0, 2**64, size, np.uint64)), percent)) for _ in range(40)]
+        assert len(np.unique(np.concatenate(found))) == sum(map(len, found))
+
+
 def test_questions_are_found_with_other_values(spark, nothing):
     question = "the red train leaves Paris at 7 and runs 90 km before it stops in Paris for 7 hours"
     other = question.replace("Paris", "Rome").replace("7", "4").replace("90", "55")
