@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sessionscope.llm.compressed_minhash import group_copies
 from sessionscope.llm.decontamination import find_leaks
 from sessionscope.llm.fingerprints import fingerprint_edits
 from sessionscope.llm.jaccard_join import near_duplicates
@@ -14,9 +15,11 @@ from sessionscope.llm.packing import pack, token_pieces
 from sessionscope.llm.quality import fit_quality, score_quality
 from sessionscope.llm.recurrent_lm import language_scores
 from sessionscope.llm.relative_parsing import remove_copies
+from sessionscope.llm.spelling import group_variants
 from sessionscope.llm.suffix_dedup import remove_copied_bytes
 from sessionscope.llm.texts import fold_of
 from sessionscope.llm.toxicity import fit_lexicon, score_toxicity
+from sessionscope.llm.vector_codes import code_vectors
 from sessionscope.llm.warc import read_archives, write_archives
 from sessionscope.session import run_folder
 from sessionscope.tables import read_table
@@ -93,3 +96,19 @@ def copied_bytes(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without 50-byte strings that earlier documents hold."""
     kept = remove_copied_bytes(read_table(spark, folder, "documents"))
     return kept.select("doc_id", "n_bytes", "n_removed", F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Words of all documents with the more frequent words one letter away that they may stand for."""
+    return group_variants(read_table(spark, folder, "documents"))
+
+
+def copy_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents whose sets of four-word shingles are at least 80 percent alike, and which one stays."""
+    groups = group_copies(read_table(spark, folder, "documents"), words=4, percent=80)
+    return groups.withColumn("kept", F.col("doc_id") == F.col("component_id"))
+
+
+def vector_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Codes of all vectors, 16 parts with 64 codebook entries each, and how far they are from the vectors."""
+    return code_vectors(read_table(spark, folder, "embeddings")).drop("label")
