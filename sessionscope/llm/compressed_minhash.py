@@ -5,8 +5,8 @@ number of leading zeros and the bits after the first one, 16 bits in all. Docume
 registers of a band meet. The share of equal registers, corrected for registers that agree by
 chance, then says which of them to compare on their full sets.
 
-Meetings are never expanded into all pairs. Each document is first compared with the most similar of
-the documents that stand first in its bands. Groups that meet but aren't linked yet are then compared
+Meetings are never expanded into all pairs. Each document is first compared with the one that stands
+first in most of its bands. Groups that meet but aren't linked yet are then compared
 by their most similar members, by more of them in each round, until none is left to compare.
 """
 
@@ -84,12 +84,17 @@ def sketch_sets(docs: DataFrame, words: int) -> DataFrame:
     return docs.mapInArrow(sketched, "doc_id long, n_shingles long, set_key long, sketch binary")
 
 
+def band_keys(sketches: np.ndarray) -> np.ndarray:
+    """A 64-bit key of every band of every sketch."""
+    rows = sketches[:, :BANDS * ROWS].reshape(-1, BANDS, ROWS).astype(np.uint64)
+    return mixed((rows * BAND_CODES).sum(axis=2)).view(np.int64)
+
+
 def band_rows(sketches: DataFrame) -> DataFrame:
     """(band, node): which documents have which bands."""
     def banded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = matrix(batch["sketch"])[:, :BANDS * ROWS].reshape(-1, BANDS, ROWS).astype(np.uint64)
-            yield pa.RecordBatch.from_arrays([pa.array(mixed((rows * BAND_CODES).sum(axis=2)).view(np.int64).ravel()),
+            yield pa.RecordBatch.from_arrays([pa.array(band_keys(matrix(batch["sketch"])).ravel()),
                                               pa.array(np.repeat(batch["doc_id"].to_numpy(), BANDS))], ["band", "node"])
 
     return sketches.select("doc_id", "sketch").mapInArrow(banded, "band long, node long")
@@ -111,21 +116,16 @@ def linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return both.select("a", "b", "set_a", "set_b").mapInArrow(compared, "a long, b long")
 
 
-def best_centres(meetings: DataFrame, sketches: DataFrame, least: float) -> DataFrame:
-    """(a, b): per document the most similar of the first documents of its bands, if similar enough."""
-    def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            equal = (matrix(batch["sketch_a"]) == matrix(batch["sketch_b"])).mean(axis=1)
-            likeness = estimated(equal, batch["n_a"].to_numpy(), batch["n_b"].to_numpy())
-            yield pa.RecordBatch.from_arrays([batch["a"], batch["b"], pa.array(likeness)], ["a", "b", "likeness"]).filter(
-                pa.array(likeness >= least))
+def best_centres(meetings: DataFrame) -> DataFrame:
+    """(a, b): per document the first document of most of its bands, where that is another one."""
+    shared = meetings.where("node != centre").groupBy("node", "centre").agg(F.count("*").alias("bands"))
+    return shared.groupBy(F.col("node").alias("a")).agg(F.max_by("centre", F.struct("bands", -F.col("centre"))).alias("b"))
+
 
-    pairs = meetings.where("node != centre").select(F.col("node").alias("a"), F.col("centre").alias("b")).distinct()
-    for side in ("a", "b"):
-        pairs = pairs.join(sketches.select(F.col("doc_id").alias(side), F.col("n_shingles").alias(f"n_{side}"),
-                                           F.col("sketch").alias(f"sketch_{side}")), side)
-    return pairs.mapInArrow(compared, "a long, b long, likeness double").groupBy("a").agg(
-        F.max_by("b", F.struct("likeness", -F.col("b"))).alias("b"))
+def first_shared_band(rows: np.ndarray, own: np.ndarray) -> np.ndarray:
+    """The number of the first band that each sketch shares with one."""
+    equal = (rows[:, :BANDS * ROWS] == own[:BANDS * ROWS]).reshape(-1, BANDS, ROWS)
+    return equal.all(axis=2).argmax(axis=1)
 
 
 def open_pairs(meetings: DataFrame, roots: DataFrame, sketches: DataFrame, least: float, width: int) -> DataFrame:
@@ -133,7 +133,7 @@ def open_pairs(meetings: DataFrame, roots: DataFrame, sketches: DataFrame, least
 
     Members of a band are dealt into slices, and those outside its largest group visit every slice, so no
     task holds a whole large band and no member of the largest group is compared with another one.
-    ``more`` tells that a group has further pairs.
+    A pair counts in the first band it shares. ``more`` tells that a group has further pairs.
     """
     members = meetings.select("band", "node").join(roots, "node", "left").select("band", "node", F.coalesce("root", "node").alias("root"))
     groups = members.groupBy("band", "root").agg(F.count("*").alias("size"))
@@ -150,12 +150,13 @@ def open_pairs(meetings: DataFrame, roots: DataFrame, sketches: DataFrame, least
     def compare(band: pa.Table) -> Iterator[tuple[int, int, bool]]:
         nodes, root, size = (band[name].to_numpy() for name in ("node", "root", "n_shingles"))
         rows, visits = matrix(band["sketch"]), band["visits"].to_numpy()
-        homes = np.flatnonzero(~visits)
+        homes, keys = np.flatnonzero(~visits), band_keys(rows)
         found: dict[int, set[tuple[float, int, int]]] = {}
         for i in np.flatnonzero(visits) if len(homes) else []:
             other = homes[root[homes] != root[i]]
             likeness = estimated((rows[other] == rows[i]).mean(axis=1), size[other], size[[i]])
             near = np.flatnonzero(likeness >= least)
+            near = near[keys[i, first_shared_band(rows[other[near]], rows[i])] == band["band"][0].as_py()]
             best = near[np.argsort(-likeness[near], kind="stable")[:width + 1]]
             of = found.setdefault(int(root[i]), set())
             of.update((-float(likeness[j]), *sorted((int(nodes[i]), int(nodes[other[j]])))) for j in best)
@@ -215,7 +216,7 @@ def group_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFram
     sets = written(docs.join(met, "doc_id").select("doc_id", "set_key", "text").mapInArrow(
         coded, "node long, codes binary").dropDuplicates(["node"]), "full-sets")
 
-    pairs = written(best_centres(meetings, sketches, least), "compared-pairs")
+    pairs = written(best_centres(meetings), "compared-pairs")
     compared = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
     roots = written(connected_components(linked(pairs, sets, percent)), "group-roots")
     width = 64
