@@ -108,8 +108,15 @@ def parse_summaries(responses: DataFrame) -> tuple[DataFrame, DataFrame]:
     return summaries, rejects
 
 
-def parse_cluster_names(responses: DataFrame) -> DataFrame:
-    """Name and description per cluster-naming answer, with defaults and length cuts.
+def latest_names(names: DataFrame) -> DataFrame:
+    """One naming answer per run and cluster: one that parsed if there is any, of those the last attempt."""
+    order = F.struct("parsed", "attempt", "response_id")
+    return names.groupBy("run_key", "cluster_index").agg(F.max_by(F.struct("name", "description"), order).alias("n")).select(
+        "run_key", "cluster_index", "n.*")
+
+
+def parse_cluster_names(responses: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Name and description per cluster-naming answer, with defaults and length cuts, and its columns ``keep``.
 
     When no answer of a run parsed, the naming stage failed for that run and every
     cluster is named ``cluster-<i>`` with an empty description.
@@ -117,8 +124,7 @@ def parse_cluster_names(responses: DataFrame) -> DataFrame:
     rows = extract_json(responses.where(F.col("kind") == "cluster_name"))
     obj = json_object(F.col("json"))
     rows = rows.select(
-        "response_id", "key",
-        F.regexp_extract("key", r"^(.*)/[^/]*$", 1).alias("run_key"),
+        *keep, F.regexp_extract("key", r"^(.*)/[^/]*$", 1).alias("run_key"),
         F.regexp_extract("key", r"/c(\d+)$", 1).cast("int").alias("cluster_index"),
         obj.isNotNull().alias("parsed"),
         F.substring(_string(obj, "name"), 1, 60).alias("_name"),
@@ -130,7 +136,7 @@ def parse_cluster_names(responses: DataFrame) -> DataFrame:
         F.when(run_parsed, F.coalesce(F.col("_name"), F.lit("Unnamed cluster")))
         .otherwise(F.concat(F.lit("cluster-"), F.col("cluster_index").cast("string"))).alias("name"),
         F.when(run_parsed, F.coalesce(F.col("_description"), F.lit(""))).otherwise(F.lit("")).alias("description"),
-        "parsed",
+        "parsed", *keep,
     )
 
 

@@ -240,6 +240,15 @@ def rank_sessions(events: DataFrame, limit: int = 50, self_pattern: str = SELF_R
     return top.withColumn("rank", F.row_number().over(Window.orderBy(*rank_order())).cast("int"))
 
 
+def tenant_profile(events: DataFrame, self_pattern: str = SELF_REVIEW_PATTERN) -> DataFrame:
+    """The profile of every session of every tenant, by that tenant's events alone.
+
+    Two tenants may share a session id; each then has its own session.
+    """
+    own = events.where("session_id is not null").withColumn("session_id", F.concat_ws("/", "org", "session_id"))
+    return session_profile(own, self_pattern).withColumn("session_id", F.expr("substring(session_id, char_length(org) + 2)"))
+
+
 def rank_per_tenant(events: DataFrame, n: int = 50, self_pattern: str = SELF_REVIEW_PATTERN,
                     weights: ScoreWeights = ScoreWeights()) -> DataFrame:
     """Top ``n`` sessions of every tenant at once.
@@ -248,7 +257,7 @@ def rank_per_tenant(events: DataFrame, n: int = 50, self_pattern: str = SELF_REV
     before the exchange, so a tenant holding most sessions ships at most ``n`` rows per
     input partition instead of all of them.
     """
-    prof = session_profile(events, self_pattern).where(~F.col("self_ref"))
+    prof = tenant_profile(events, self_pattern).where(~F.col("self_ref"))
     scored = prof.withColumn("score", score_of(prof, weights))
     w = Window.partitionBy("org").orderBy(*rank_order())
     return (scored.withColumn("rank", F.row_number().over(w).cast("int"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sessionscope.functions.variants import vbigint, vstr, vtrue
@@ -13,6 +13,11 @@ USAGE_FIELDS = {"input_tokens": "input_tokens", "cache_creation_tokens": "cache_
                 "cache_read_tokens": "cache_read_input_tokens", "output_tokens": "output_tokens"}
 
 
+def utc_day(moment: str) -> Column:
+    """The UTC date of a timestamp column, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(moment) / 86400).cast("int"))
+
+
 def token_ledger(events: DataFrame) -> DataFrame:
     """Tokens per tenant, UTC day and model.
 
@@ -22,7 +27,7 @@ def token_ledger(events: DataFrame) -> DataFrame:
     v = F.col("v")
     messages = events.where("event_type = 'assistant'").select(
         "org", "line_id", vstr(v, "$.uuid").alias("uuid"), F.struct(
-            F.date_from_unix_date(F.floor(F.unix_seconds("ts") / 86400).cast("int")).alias("day"),
+            utc_day("ts").alias("day"),
             F.coalesce(vstr(v, "$.message.model"), F.lit("?")).alias("model"),
             *(F.coalesce(vbigint(v, f"$.message.usage.{field}"), F.lit(0)).alias(name)
               for name, field in USAGE_FIELDS.items())).alias("message"))

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sessionscope.functions.redaction import ENTITIES
+from sessionscope.functions.text import slugify
 from sessionscope.operators import answers as ans
 from sessionscope.operators import candidates as cand
 from sessionscope.operators import clustering as cl
@@ -103,20 +104,32 @@ def candidate_redaction_counts(spark: SparkSession, folder: str) -> DataFrame:
     return counts
 
 
-def named_clusters(spark: SparkSession, folder: str, sessions: DataFrame | None = None) -> DataFrame:
+def newest_run(answers: DataFrame) -> str:
+    """The run that the newest findings answer belongs to; '' if there is none."""
+    row = answers.where("kind = 'findings'").agg(F.max_by("key", F.struct("received_at", "response_id"))).first()
+    return row[0] or ""
+
+
+def answers_of_run(answers: DataFrame, run_key: str) -> DataFrame:
+    """Findings and cluster names of one run, and all session summaries, which runs share."""
+    run = F.when(F.col("kind") == "cluster_name", F.regexp_extract("key", "^(.*)/[^/]*$", 1)).otherwise(F.col("key"))
+    return answers.where((F.col("kind") == "summary") | (run == run_key))
+
+
+def named_clusters(spark: SparkSession, folder: str, sessions: DataFrame | None = None,
+                   answers: DataFrame | None = None) -> DataFrame:
     """Kept summary clusters joined to their names from the naming answers of each run.
 
-    ``sessions`` (session_id) restricts the clustered summaries, for a run of one tenant.
+    ``sessions`` (session_id) restricts the clustered summaries, for a run of one tenant, and
+    ``answers`` the naming answers.
     """
     from sessionscope.plans.answers import cluster_groups
 
     groups = cluster_groups(spark, folder, sessions)
-    names = ans.cluster_slugs(ans.parse_cluster_names(read_table(spark, folder, "model_responses")))
-    description = ans.parse_cluster_names(read_table(spark, folder, "model_responses")).select(
-        "run_key", "cluster_index", "description")
-    named = names.join(description, ["run_key", "cluster_index"]).join(
-        groups, names["cluster_index"] == groups["cluster_id"])
-    return named.select("run_key", "cluster_index", "slug", "name", "description", "frequency", "session_ids")
+    answers = answers if answers is not None else read_table(spark, folder, "model_responses")
+    names = ans.latest_names(ans.parse_cluster_names(answers, ("attempt", "response_id")))
+    named = names.join(groups, names["cluster_index"] == groups["cluster_id"])
+    return named.select("run_key", "cluster_index", slugify(F.col("name")).alias("slug"), "name", "description", "frequency", "session_ids")
 
 
 def merged_candidates(spark: SparkSession, folder: str) -> DataFrame:
@@ -229,9 +242,12 @@ def run_summary_record(spark: SparkSession, folder: str, org: str | None = None,
 def full_analysis_run(spark: SparkSession, folder: str, org: str | None = None, as_of: str | None = None,
                       strategy: str = "hybrid", use_clusters: bool = True, dedup_mode: str = "semantic",
                       dry_run: bool = False, audit_path: str | None = None, k: int = 10,
-                      limit: int = 50, window: str = "7d") -> DataFrame:
+                      limit: int = 50, window: str = "7d", run_key: str | None = None) -> DataFrame:
     """Whole run for one tenant; returns the run record (one row).
 
+    ``run_key`` names the run whose answers are read, by default that of the newest findings answer.
+    Findings and cluster names of other runs play no part.
+
     Stages: rank sessions and write the prompt table (findings bundle, summary digests);
     read the answers; cluster summaries and name the clusters; merge and floor
     candidates; drop those similar to filed issues; redact; append to the outbox; write
@@ -265,6 +281,8 @@ def full_analysis_run(spark: SparkSession, folder: str, org: str | None = None,
 
     start = time.monotonic()
     answers = read_table(spark, folder, "model_responses")
+    run_key = run_key or newest_run(answers)
+    answers = answers_of_run(answers, run_key)
     _, rejects = ans.parse_status(answers)
     rejects.write.parquet(f"{base}/warnings")
     failed = spark.read.parquet(f"{base}/warnings").count()
@@ -277,7 +295,7 @@ def full_analysis_run(spark: SparkSession, folder: str, org: str | None = None,
     start = time.monotonic()
     if sources["clusters"]:
         own_sessions = events(lines.where(F.col("org") == org)).where("session_id is not null").select("session_id").distinct()
-        clusters = named_clusters(spark, folder, own_sessions)
+        clusters = named_clusters(spark, folder, own_sessions, answers)
     else:
         clusters = spark.createDataFrame([], "run_key string, cluster_index int, slug string, name string, "
                                              "description string, frequency bigint, session_ids array<string>")
@@ -321,7 +339,7 @@ def full_analysis_run(spark: SparkSession, folder: str, org: str | None = None,
     timings["outbox_wall_s"] = time.monotonic() - start
 
     record = {
-        "org": org, "as_of": as_of, "strategy": strategy, "dedup_mode": dedup_mode, "dry_run": dry_run,
+        "org": org, "as_of": as_of, "run_key": run_key, "strategy": strategy, "dedup_mode": dedup_mode, "dry_run": dry_run,
         "sessions_ranked": int(ranked.count()),
         "findings_prompts": int(per_kind.get("findings", 0)), "summary_prompts": int(per_kind.get("summary", 0)),
         "candidates_before_dedup": int(before), "candidates_after_dedup": int(after),

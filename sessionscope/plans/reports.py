@@ -25,7 +25,7 @@ def daily_tenant_activity(spark: SparkSession, folder: str) -> DataFrame:
     ev_row = F.col("pos").isNull() | (F.col("pos") == 0)
     assistant = F.col("event_type") == "assistant"
     user = F.col("event_type") == "user"
-    return rows.groupBy("org", F.to_date("ts").alias("day")).agg(
+    return rows.groupBy("org", usage.utc_day("ts").alias("day")).agg(
         F.count_if(ev_row).alias("events"),
         F.count_distinct("session_id").alias("sessions"),
         F.count_if(assistant & (F.col("block_type") == "tool_use")).alias("tool_calls"),
@@ -82,7 +82,7 @@ def approx_daily_sessions(spark: SparkSession, folder: str, rsd: float = 0.01) -
     and day per partition whatever the number of sessions.
     """
     ev = events(transcript_lines(spark, folder)).where(F.col("ts").isNotNull())
-    return ev.groupBy("org", F.to_date("ts").alias("day")).agg(
+    return ev.groupBy("org", usage.utc_day("ts").alias("day")).agg(
         F.approx_count_distinct("session_id", rsd).alias("sessions"),
         F.approx_count_distinct("dev", rsd).alias("devs"))
 

@@ -43,10 +43,8 @@ def fleet_run_record(spark: SparkSession, folder: str, as_of: str | None = None,
     ev = events(lines)
     as_of = as_of or newest(ev, "ts")
     own = ev.where(in_window(as_of, window)) if as_of else ev.limit(0)
-    profile = ops.session_profile(own.where("session_id is not null")
-                                  .withColumn("session_id", F.concat_ws("/", "org", "session_id")))
-    scored = materialise(profile.select("org", F.expr("substring(session_id, char_length(org) + 2)").alias("session_id"),
-                                        "self_ref", "started_at", ops.score_of(profile).alias("score")))
+    profile = ops.tenant_profile(own)
+    scored = materialise(profile.select("org", "session_id", "self_ref", "started_at", ops.score_of(profile).alias("score")))
     place = F.row_number().over(Window.partitionBy("org").orderBy(*ops.rank_order()))
     ranked = scored.where("not self_ref").withColumn("rank", place).where(F.col("rank") <= limit)
     summaries, _ = parse_summaries(read_table(spark, folder, "model_responses"))

@@ -9,6 +9,7 @@ ev AS (
            CASE WHEN json_type(j, '$.sessionId') = 'VARCHAR' THEN json_extract_string(j, '$.sessionId') END AS session_id,
            json_extract_string(j, '$.type') AS event_type,
            CASE WHEN json_type(j, '$.timestamp') = 'VARCHAR'
+                 AND regexp_matches(json_extract_string(j, '$.timestamp'), 'T.*([Zz]|[+-]\d{2}(:?\d{2})?)$')
                 THEN timezone('UTC', TRY_CAST(json_extract_string(j, '$.timestamp') AS TIMESTAMPTZ)) END AS ts,
            coalesce(json_type(j, '$.isMeta') = 'BOOLEAN' AND json_extract_string(j, '$.isMeta') = 'true', false) AS is_meta,
            json_extract_string(j, '$.message.stop_reason') AS stop_reason,

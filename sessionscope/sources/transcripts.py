@@ -19,16 +19,19 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from sessionscope.functions.variants import parse_whole_json, vbigint, vget, vkind, vstr, vtrue
+from sessionscope.tables import read_or_empty
 
 LINE_COLUMNS = ["line_id", "org", "dev", "proj", "file_name", "line_no", "file_modified", "line"]
 
+_TIME_WITH_ZONE = r"T.*([Zz]|[+-]\d{2}(:?\d{2})?)$"
 _JSON_OBJECT_START = r"^[ \t\r\n]*\{"
 _JSON_ARRAY_START = r"^[ \t\r\n]*\["
 
 
 def _timestamp_of(v: Column) -> Column:
     """ISO-8601 text (``Z`` or an offset) at ``$.timestamp`` as a UTC timestamp, else NULL."""
-    return F.try_to_timestamp(vstr(v, "$.timestamp"))
+    text = vstr(v, "$.timestamp")
+    return F.when(text.rlike(_TIME_WITH_ZONE), F.try_to_timestamp(text))
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
@@ -109,9 +112,10 @@ def bronze_events(lines: DataFrame) -> DataFrame:
         "stop_reason", message_json(parsed).alias("message_json"))
 
 
-EVENT_COLUMNS = ["line_id", "org", "dev", "proj", "session_id", "event_type", "ts", "is_meta",
-                 "stop_reason", "message_json"]
-QUARANTINE_COLUMNS = ["line_id", "org", "dev", "proj", "file_name", "line_no", "line"]
+EVENT_SCHEMA = ("line_id bigint, org string, dev string, proj string, session_id string, event_type string, "
+                "ts timestamp, is_meta boolean, stop_reason string, message_json string")
+QUARANTINE_SCHEMA = ("line_id bigint, org string, dev string, proj string, file_name string, "
+                     "line_no bigint, line string")
 
 
 def ingest_bronze(lines: DataFrame, target: str, mode: str = "overwrite") -> dict:
@@ -125,9 +129,9 @@ def ingest_bronze(lines: DataFrame, target: str, mode: str = "overwrite") -> dic
     """
     parsed = parse_lines(lines)
     event = F.col("is_event")
-    only_event = {"session_id", "event_type", "ts", "is_meta", "stop_reason"}
+    only_event = ["session_id", "event_type", "ts", "is_meta", "stop_reason"]
     columns = [F.col(c) for c in ["line_id", "org", "dev", "proj"]]
-    columns += [F.when(event, F.col(c)).alias(c) for c in EVENT_COLUMNS if c in only_event]
+    columns += [F.when(event, F.col(c)).alias(c) for c in only_event]
     columns.append(F.when(event, message_json(parsed)).alias("message_json"))
     columns += [F.when(~event, F.col(c)).alias(c) for c in ["file_name", "line_no", "line"]]
     columns.append(F.when(event, F.lit("event")).otherwise(F.lit("malformed")).alias("kind"))
@@ -142,20 +146,13 @@ def ingest_bronze(lines: DataFrame, target: str, mode: str = "overwrite") -> dic
 
 
 def event_table(spark, target: str) -> DataFrame:
-    """The typed event table written by ``ingest_bronze`` below ``target``."""
-    return spark.read.parquet(f"{target}/kind=event").select(*EVENT_COLUMNS)
+    """The typed event table written by ``ingest_bronze`` below ``target``; tenant names stay text."""
+    return read_or_empty(spark, f"{target}/kind=event", EVENT_SCHEMA)
 
 
 def quarantine_table(spark, target: str) -> DataFrame:
-    """The malformed lines written by ``ingest_bronze`` below ``target`` (empty if none)."""
-    path = f"{target}/kind=malformed"
-    try:
-        return spark.read.parquet(path).select(*QUARANTINE_COLUMNS)
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-            return spark.createDataFrame([], "line_id bigint, org string, dev string, proj string, "
-                                             "file_name string, line_no bigint, line string")
-        raise
+    """The malformed lines written by ``ingest_bronze`` below ``target``."""
+    return read_or_empty(spark, f"{target}/kind=malformed", QUARANTINE_SCHEMA)
 
 
 OWNER_PATTERN = r"^[a-z0-9][a-z0-9-]{0,38}$"

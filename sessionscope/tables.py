@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -10,6 +11,16 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The Parquet table at ``path`` with a fixed schema, or no rows where nothing was written."""
+    try:
+        return spark.read.schema(schema).parquet(path).select(*spark.createDataFrame([], schema).columns)
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 #: Scans of fewer splits are small enough to be dealt out anew: at most 1 GB at Spark's split size.
 SMALL_SPLITS = 8
 
