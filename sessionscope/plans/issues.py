@@ -16,6 +16,7 @@ from sessionscope.operators import clustering as cl
 from sessionscope.operators import dedup as dd
 from sessionscope.operators import issues as iss
 from sessionscope.operators import outbox as ob
+from sessionscope.operators.nearest import nearest_by_wording
 from sessionscope.plans.common import newest
 from sessionscope.session import run_folder
 from sessionscope.sources.transcripts import events
@@ -67,12 +68,27 @@ def _semantic_dedup_parts(spark: SparkSession, folder: str, threshold: float = d
                              read_table(spark, folder, "issue_vectors"), threshold)
 
 
-def semantic_issue_dedup(spark: SparkSession, folder: str) -> DataFrame:
-    """Finding patterns not within cosine 0.65 of any filed issue, with their nearest issue."""
-    kept, _ = _semantic_dedup_parts(spark, folder)
+def semantic_issue_dedup(spark: SparkSession, folder: str, count_path: str | None = None) -> DataFrame:
+    """Finding patterns not within cosine 0.65 of any filed issue, with their nearest issue.
+
+    How many were dropped is written to ``count_path``, by default a fresh folder below the
+    checkpoint root.
+    """
+    kept, dropped = _semantic_dedup_parts(spark, folder)
+    dropped.agg(F.count("*").alias("dropped")).write.parquet(count_path or run_folder(spark, "dropped-patterns"))
     return kept.select("pattern_id", "max_similarity", "nearest_issue")
 
 
+def text_issue_dedup(spark: SparkSession, folder: str, threshold: float = dd.SIMILARITY_THRESHOLD) -> DataFrame:
+    """Every finding and named cluster with its nearest filed issue by wording, for runs without vectors."""
+    from sessionscope.plans.answers import candidate_comparison_text
+
+    candidates = candidate_comparison_text(spark, folder)
+    found = nearest_by_wording(candidates, ["run_key", "source", "position"], issue_comparison_text(spark, folder))
+    return candidates.select("run_key", "source", "position", "pattern_id").join(found, ["run_key", "source", "position"]).withColumn(
+        "duplicate", F.col("max_similarity") >= threshold)
+
+
 def approx_semantic_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """Summary-issue pairs at cosine 0.65 or more, found through SimHash bands."""
     points = cl.summary_points(read_table(spark, folder, "summary_vectors"))
