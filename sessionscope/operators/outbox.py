@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from sessionscope.functions.text import strip_ws
 from sessionscope.operators.issues import ISSUE_LABEL, render_body
+from sessionscope.session import materialise
 
 OUTBOX_COLUMNS = ["outbox_id", "run_id", "pattern_id", "title", "label", "body", "emitted_at"]
 
@@ -45,12 +46,16 @@ def append_to_outbox(rows: DataFrame, outbox_path: str, run_id: str, dry_run: bo
         return pending
     start = current.agg(F.max("outbox_id")).first()[0] if current is not None else None
     start = (start if start is not None else -1) + 1
-    numbered = pending.withColumn("_n", F.row_number().over(Window.orderBy("pattern_id")) - 1)
+    # Bodies stay in their partitions; only the count of each one's rows goes to number them.
+    fixed = materialise(pending.withColumn("_at", F.monotonically_increasing_id()).withColumn("_part", F.shiftright("_at", 33)))
+    sizes = fixed.groupBy("_part").agg(F.count("*").alias("_size"), F.min("_at").alias("_first"))
+    earlier = F.sum("_size").over(Window.orderBy("_part")) - F.col("_size")
+    numbered = fixed.join(F.broadcast(sizes.select("_part", "_first", earlier.alias("_earlier"))), "_part")
     new_rows = numbered.select(
-        (F.lit(start) + F.col("_n")).cast("bigint").alias("outbox_id"), F.lit(run_id).alias("run_id"),
+        (F.lit(start) + F.col("_earlier") + F.col("_at") - F.col("_first")).cast("bigint").alias("outbox_id"), F.lit(run_id).alias("run_id"),
         "pattern_id", "title", "label", "body", F.current_timestamp().alias("emitted_at"))
     # The rows to add are fixed before the table they were computed against changes.
-    materialised = new_rows.checkpoint(eager=True)
+    materialised = materialise(new_rows)
     materialised.write.mode("append").parquet(outbox_path)
     return materialised.select("pattern_id", "title", "label", "body")
 

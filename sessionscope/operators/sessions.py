@@ -240,13 +240,19 @@ def rank_sessions(events: DataFrame, limit: int = 50, self_pattern: str = SELF_R
     return top.withColumn("rank", F.row_number().over(Window.orderBy(*rank_order())).cast("int"))
 
 
-def tenant_profile(events: DataFrame, self_pattern: str = SELF_REVIEW_PATTERN) -> DataFrame:
-    """The profile of every session of every tenant, by that tenant's events alone.
+def by_tenant(events: DataFrame) -> DataFrame:
+    """Events of sessions, whose ids begin with their tenant, since two tenants may share an id."""
+    return events.where("session_id is not null").withColumn("session_id", F.concat_ws("/", "org", "session_id"))
 
-    Two tenants may share a session id; each then has its own session.
-    """
-    own = events.where("session_id is not null").withColumn("session_id", F.concat_ws("/", "org", "session_id"))
-    return session_profile(own, self_pattern).withColumn("session_id", F.expr("substring(session_id, char_length(org) + 2)"))
+
+def own_session_id() -> Column:
+    """The session id as written, of one from ``by_tenant``."""
+    return F.expr("substring(session_id, char_length(org) + 2)")
+
+
+def tenant_profile(events: DataFrame, self_pattern: str = SELF_REVIEW_PATTERN) -> DataFrame:
+    """The profile of every session of every tenant, by that tenant's events alone."""
+    return session_profile(by_tenant(events), self_pattern).withColumn("session_id", own_session_id())
 
 
 def rank_per_tenant(events: DataFrame, n: int = 50, self_pattern: str = SELF_REVIEW_PATTERN,

@@ -146,7 +146,7 @@ def cluster_naming_prompts(spark: SparkSession, folder: str, run_key: str = "clu
     """One naming prompt per kept cluster."""
     groups = cluster_groups(spark, folder)
     summaries, _ = ans.parse_summaries(responses(spark, folder))
-    return cl.naming_prompts(groups, summaries, run_key)
+    return cl.naming_prompts(groups.withColumn("run_key", F.lit(run_key)), summaries).drop("run_key", "session_ids")
 
 
 def strategy_gate(spark: SparkSession, folder: str, use_clusters: bool = True) -> DataFrame:
