@@ -13,6 +13,8 @@ from sessionscope.sources.transcripts import parse_as_of
 ISSUE_LABEL = "improvement-by-agent"
 SYMPTOM_HEADING = "## Симптом"
 FIX_HEADING = "## Fix"
+EXAMPLES_HEADING = "## Examples"
+FOLLOWUP_COMMAND = "/start-task"
 
 
 def corpus(issues: DataFrame, as_of: str, closed_days: int = 30, label: str = ISSUE_LABEL) -> DataFrame:
@@ -53,25 +55,25 @@ def followup(title: Column, symptom: Column, fix: Column, command: str) -> Colum
               "Make the change only if it does; otherwise say what you found.\n"))
 
 
-def render_body(symptom: Column, severity: Column, source: Column, frequency: Column,
+def render_body(title: Column, symptom: Column, severity: Column, source: Column, frequency: Column,
                 taxonomy: Column, fix: Column, quotes: Column, examples: Column,
-                pattern_id: Column) -> Column:
-    """Markdown issue body: symptom, severity, fix, quotes, sessions and a pattern-id line.
+                pattern_id: Column, command: str = FOLLOWUP_COMMAND) -> Column:
+    """Markdown issue body: symptom, severity, fix, quotes, sessions, follow-up task and a pattern-id line.
 
     The symptom and fix sections use the headings :func:`section` reads back.
     """
-    quote_lines = F.array_join(F.transform(F.coalesce(quotes, F.array().cast("array<string>")),
-                                           lambda q: F.concat(F.lit("> "), q)), "\n")
-    session_lines = F.array_join(F.transform(F.coalesce(examples, F.array().cast("array<string>")),
-                                             lambda s: F.concat(F.lit("- `"), s, F.lit("`"))), "\n")
+    title, symptom, fix = (F.coalesce(text, F.lit("")) for text in (title, symptom, fix))
+    none = F.array().cast("array<string>")
+    evidence = F.concat(F.transform(F.coalesce(quotes, none), lambda q: F.concat(F.lit("\n> "), q)),
+                        F.transform(F.coalesce(examples, none), lambda s: F.concat(F.lit("\n- `"), s, F.lit("`"))))
     return F.concat(
-        F.lit(SYMPTOM_HEADING + "\n"), F.coalesce(symptom, F.lit("")),
-        F.lit("\n\n## Severity\n"), F.coalesce(severity, F.lit("")),
-        F.lit("\nsource: "), F.coalesce(source, F.lit("")),
+        F.lit(SYMPTOM_HEADING + "\n"), symptom,
+        F.lit("\n\nSeverity: "), F.coalesce(severity, F.lit("")),
+        F.lit("\nSource: "), F.coalesce(source, F.lit("")),
         F.lit(", frequency: "), F.coalesce(frequency.cast("string"), F.lit("0")),
-        F.lit(", taxonomy: "), F.coalesce(F.nullif(taxonomy, F.lit("")), F.lit("N/A")),
-        F.lit("\n\n" + FIX_HEADING + "\n"), F.coalesce(fix, F.lit("")),
-        F.lit("\n\n## Evidence\n"), quote_lines,
-        F.lit("\n\n## Examples\n"), session_lines,
-        F.lit("\n\n<!-- pattern_id: "), pattern_id, F.lit(" -->"),
+        F.lit("\nTaxonomy: "), F.coalesce(F.nullif(taxonomy, F.lit("")), F.lit("N/A")),
+        F.lit("\n\n" + FIX_HEADING + "\n"), fix,
+        F.lit("\n\n" + EXAMPLES_HEADING), F.array_join(evidence, ""),
+        F.lit("\n\n"), followup(title, symptom, fix, command),
+        F.lit("\n<!-- pattern_id: "), pattern_id, F.lit(" -->"),
     )

@@ -14,7 +14,7 @@ OUTBOX_COLUMNS = ["outbox_id", "run_id", "pattern_id", "title", "label", "body",
 
 def issue_rows(candidates: DataFrame, label: str = ISSUE_LABEL) -> DataFrame:
     """Title, label and rendered body of every candidate."""
-    body = render_body(F.col("symptom"), F.col("severity"), F.col("source"), F.col("frequency"),
+    body = render_body(F.col("title"), F.col("symptom"), F.col("severity"), F.col("source"), F.col("frequency"),
                        F.col("mast_taxonomy"), F.col("proposed_fix"), F.col("evidence_quotes"),
                        F.col("examples"), F.col("pattern_id"))
     return candidates.select("pattern_id", "title", F.lit(label).alias("label"), body.alias("body"))

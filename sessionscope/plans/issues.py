@@ -209,7 +209,15 @@ def pattern_recurrence_report(spark: SparkSession, folder: str) -> DataFrame:
         since.alias("runs_since_issue"), (since > 0).alias("recurs"))
 
 
-def issue_followup_block(spark: SparkSession, folder: str, command: str = "/start-task") -> DataFrame:
+def issue_body_render(spark: SparkSession, folder: str, command: str = iss.FOLLOWUP_COMMAND) -> DataFrame:
+    """The complete issue text of every redacted finding, follow-up task included."""
+    redacted, _ = _redacted(_findings(spark, folder))
+    body = iss.render_body(*map(F.col, ("title", "symptom", "severity")), F.lit(cand.SOURCE_FINDING), *map(F.col, (
+        "frequency_in_sample", "mast_taxonomy", "proposed_fix", "evidence_quotes", "session_examples", "pattern_id")), command)
+    return redacted.select("run_key", "position", "pattern_id", "title", body.alias("body"))
+
+
+def issue_followup_block(spark: SparkSession, folder: str, command: str = iss.FOLLOWUP_COMMAND) -> DataFrame:
     """The task for a coding agent that follows from each redacted finding."""
     redacted, _ = _redacted(_findings(spark, folder))
     text = iss.followup(F.col("title"), F.col("symptom"), F.col("proposed_fix"), command)

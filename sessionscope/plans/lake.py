@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sessionscope.functions.deep_redaction import leaks_of, redact_line
 from sessionscope.functions.identity import sha16
 from sessionscope.functions.redaction import ENTITIES, entity_counts, redact
 from sessionscope.functions.text import strip_ws
@@ -13,6 +14,7 @@ from sessionscope.plans.common import lake_as_of, transcript_lines
 from sessionscope.session import run_folder
 from sessionscope.sources.transcripts import (OWNER_PATTERN, event_table, events, in_window, ingest_bronze,
                                               parse_lines, tenant_lines)
+from sessionscope.tables import read_or_empty
 
 FILE_KEY = ["org", "dev", "proj", "file_name"]
 
@@ -108,6 +110,34 @@ def redact_block_text(spark: SparkSession, folder: str) -> DataFrame:
                        (redacted != F.col("value")).alias("changed"))
 
 
+EXPORT_SCHEMA = ("line_id bigint, org string, dev string, proj string, file_name string, line_no bigint, "
+                 "line string, changed boolean")
+
+
+def redacted_lake_export(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Write a copy of all events without secrets and e-mail addresses; return the copy.
+
+    ``<target>/kind=event`` holds the copy by tenant and may be shared. Lines that don't parse lie beside
+    it in ``kind=malformed`` as they are, since a cut secret may escape the patterns: keep those.
+    ``target`` is by default a fresh folder below the checkpoint root.
+    """
+    target = target or run_folder(spark, "redacted-lake")
+    parsed = parse_lines(transcript_lines(spark, folder)).select(*FILE_KEY, "line_id", "line_no", "line", "is_event")
+    lines = parsed.withColumn("redacted", F.when(F.col("is_event"), redact_line(F.when(F.col("is_event"), F.col("line")))).otherwise(F.col("line")))
+    lines.select("line_id", "dev", "proj", "file_name", "line_no", F.col("redacted").alias("line"), (F.col("redacted") != F.col("line")).alias("changed"),
+                 F.when(F.col("is_event"), "event").otherwise("malformed").alias("kind"), "org").write.partitionBy("kind", "org").parquet(target)
+    return read_or_empty(spark, f"{target}/kind=event", EXPORT_SCHEMA)
+
+
+def leaked_secret_inventory(spark: SparkSession, folder: str) -> DataFrame:
+    """Every distinct secret and e-mail address in the transcripts by its fingerprint, with its spread."""
+    lines = parse_lines(transcript_lines(spark, folder))
+    found = lines.select("line_id", "session_id", "dev", "org", "ts", F.explode(leaks_of(F.col("line"), F.col("is_event"))).alias("leak"))
+    return found.groupBy("leak.entity", "leak.fingerprint").agg(
+        F.count_distinct("line_id").alias("lines"), F.count_distinct("session_id").alias("sessions"), F.count_distinct("dev").alias("devs"),
+        F.count_distinct("org").alias("orgs"), F.min("ts").alias("first_seen"), F.max("ts").alias("last_seen"))
+
+
 def transcript_secret_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Secret and e-mail matches per tenant and entity over all raw lines."""
     lines = transcript_lines(spark, folder)

@@ -65,20 +65,20 @@ def test_cluster_names_defaults_and_failed_runs(spark):
 
 def test_merge_adds_cluster_frequency_and_floors(spark):
     findings = spark.createDataFrame(
-        [("r", 0, "foo-bar", "Foo bar", "high", 3, "s", "f", ["x"], ["q"], "OTHER"),
+        [("r", 0, "port-taken", "Port stays taken", "high", 3, "s", "f", ["x"], ["q"], "OTHER"),
          ("r", 1, "single", "Seen once", "low", 1, "s", "f", [], [], "OTHER"),
          ("r", 2, "twice", "Seen twice", "low", 2, "s", "f", [], [], "OTHER")],
         "run_key string, position int, pattern_id string, title string, severity string, frequency_in_sample long, "
         "symptom string, proposed_fix string, session_examples array<string>, evidence_quotes array<string>, "
         "mast_taxonomy string")
     clusters = spark.createDataFrame(
-        [("r", 0, "foo-bar", "Foo bar", "d", 5, ["s1", "s2"]), ("r", 1, "small", "Small", "d", 2, ["s3"]),
+        [("r", 0, "port-taken", "Port taken", "d", 5, ["s1", "s2"]), ("r", 1, "small", "Small", "d", 2, ["s3"]),
          ("r", 2, "big", "Big", "d", 3, ["s4", "s5", "s6", "s7"])],
         "run_key string, cluster_index int, slug string, name string, description string, frequency long, "
         "session_ids array<string>")
     rows = cand.apply_floor(cand.merge(findings, clusters)).orderBy("ordinal").collect()
     assert [(r.pattern_id, r.source, r.frequency, r.ordinal) for r in rows] == [
-        ("foo-bar", "opus_top_k", 8, 0), ("twice", "opus_top_k", 2, 1), ("big", "cluster", 3, 2)]
+        ("port-taken", "opus_top_k", 8, 0), ("twice", "opus_top_k", 2, 1), ("big", "cluster", 3, 2)]
     assert rows[2].examples == ["s4", "s5", "s6"] and rows[2].severity == "medium"
 
 

@@ -10,12 +10,13 @@ from sessionscope.operators import issues as iss
 
 def test_sections(spark):
     frame = spark.createDataFrame(
-        [(1, "## Симптом\nAgent ignores hook.\r\n\n## Fix\nRewrite hook.\n\n## Examples"), (2, "just a body"),
-         (3, "## Symptom\nenglish heading\n## Fix\n  x  ")], "number long, body string")
+        # Made-up issue bodies.
+        [(1, "Intro\n## Симптом\n\nPort 8080 stays taken,\nso the second start fails.\r\n\n## Fix\nFree the port first. \n\n## Notes"),
+         (2, "no headings here"), (3, "## Symptom\nother heading\n## Fix\n\t kill it  ")], "number long, body string")
     rows = {r.number: r for r in iss.sections(frame).collect()}
-    assert (rows[1].symptom, rows[1].fix) == ("Agent ignores hook.", "Rewrite hook.")
+    assert (rows[1].symptom, rows[1].fix) == ("Port 8080 stays taken,\nso the second start fails.", "Free the port first.")
     assert (rows[2].symptom, rows[2].fix) == ("", "")
-    assert (rows[3].symptom, rows[3].fix) == ("", "x")
+    assert (rows[3].symptom, rows[3].fix) == ("", "kill it")
 
 
 def unit(angle):

@@ -29,21 +29,21 @@ def test_durations():
 
 
 def test_owner_scope_fails_closed():
-    assert owner_from_slug(" Owner/Name") == "owner"
+    assert owner_from_slug("\tTram-Depot/timetable/x ") == "tram-depot"
     with pytest.raises(ValueError):
         owner_from_slug(None)
     with pytest.raises(ValueError):
-        owner_from_slug("foo';DROP/bar")
+        owner_from_slug("two words/timetable")
 
 
 def test_identity_hash(spark):
     # A made-up address on the reserved example domain.
-    assert sha16_text("alice@example.com\n") == "ff8d9819fc0e12bf"
-    assert one(spark, sha16(F.col("v")), "alice@example.com\n") == "ff8d9819fc0e12bf"
+    assert sha16_text(" tram.depot@lines.example") == "c174bf7e872c5df6"
+    assert one(spark, sha16(F.col("v")), " tram.depot@lines.example") == "c174bf7e872c5df6"
 
 
 def test_slugify(spark):
-    assert one(spark, slugify(F.col("v")), "Read/Edit thrash on the same file") == "read-edit-thrash-on-the-same-file"
+    assert one(spark, slugify(F.col("v")), "Timetable_2 / night buses: gone?") == "timetable-2---night-buses-gone"
     assert one(spark, slugify(F.col("v")), "  Ошибка_сборки!! ") == "ошибка-сборки"
     assert one(spark, slugify(F.col("v")), "!!!") == "cluster"
 

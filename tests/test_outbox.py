@@ -18,16 +18,18 @@ def candidates(spark, rows):
 
 
 def test_body_sections_read_back(spark):
-    frame = candidates(spark, [("pat-1", "T", "medium", "opus_top_k", 4, "Agent loops.", "Add a guard.",
-                                ["sess-A", "sess-B"], ["quote one"], "SI-1.3"),
-                               ("pat-2", "U", "low", "cluster", 3, "s", "f", [], [], None)])
+    frame = candidates(spark, [("port-taken", "Port stays taken", "high", "opus_top_k", 7, "Second start fails.", "Free the port\nfirst.",
+                                ["blue-1", "blue-2"], ["address already in use", "retrying"], "NET-9"),
+                               ("quiet", "Q", "low", "cluster", 3, "sy", "fi", [], None, "")])
     rows = {r.pattern_id: r.body for r in ob.issue_rows(frame).collect()}
-    body = rows["pat-1"]
-    for part in ["## Симптом", "## Fix", "> quote one", "`sess-A`", "pattern_id: pat-1", "SI-1.3"]:
-        assert part in body
-    assert "N/A" in rows["pat-2"]
-    parsed = iss.sections(spark.createDataFrame([(1, body)], "number long, body string")).first()
-    assert (parsed.symptom, parsed.fix) == ("Agent loops.", "Add a guard.")
+    places = [rows["port-taken"].index(part) for part in (
+        "## Симптом\nSecond start fails.\n", "high", "opus_top_k, frequency: 7", "NET-9", "\n## Fix\nFree the port\nfirst.\n", "\n## Examples\n",
+        "\n> address already in use\n> retrying\n", "`blue-1`", "`blue-2`", "\n/start-task Port stays taken\n", "- Симптом: Second start fails.",
+        "- Предлагаемая правка: Free the port\nfirst.", "pattern_id: port-taken")]
+    assert places == sorted(places)
+    assert "N/A" in rows["quiet"] and "## Examples\n\n/start-task Q" in rows["quiet"]
+    parsed = iss.sections(spark.createDataFrame([(1, rows["port-taken"])], "number long, body string")).first()
+    assert parsed.fix == "Free the port\nfirst." and parsed.symptom.startswith("Second start fails.")
 
 
 def test_outbox_append_is_idempotent_and_dry_run_writes_nothing(spark):

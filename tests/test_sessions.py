@@ -30,16 +30,16 @@ def tool(name, payload):
     return {"type": "tool_use", "name": name, "input": payload}
 
 
-def test_one_tool_call_and_one_error(spark):
-    evs = [user("s", 1, "do the thing"),
-           assistant("s", 2, [{"type": "text", "text": "ok"}, tool("Bash", {"command": "ls"})],
-                     usage={"input_tokens": 100, "output_tokens": 20}),
-           user("s", 3, [{"type": "tool_result", "is_error": True, "content": "ls: command failed"}])]
+def test_calls_errors_and_tokens_add_up(spark):
+    evs = [user("s", 1, "why is the night bus late?"),
+           assistant("s", 2, [tool("Query", {"line": 9}), tool("Query", {"line": 12}), tool("Plot", {})],
+                     usage={"input_tokens": 40, "cache_read_input_tokens": 2000, "output_tokens": 31}),
+           user("s", 3, [{"type": "tool_result", "content": "4 rows"}, {"type": "tool_result", "is_error": True, "content": "no such line: 12"}]),
+           assistant("s", 4, [{"type": "text", "text": "Line 9 waits."}], usage={"input_tokens": 300, "output_tokens": 8})]
     p = profile_of(spark, evs)["s"]
-    assert (p.tool_calls, p.errors, p.tool_diversity) == (1, 1, 1)
-    assert (p.peak_input_tokens, p.output_tokens, p.total_tokens) == (100, 20, 120)
-    assert p.error_classes == ["ls: command failed"]
-    assert p.first_prompt == "do the thing"
+    assert (p.tool_calls, p.tool_diversity, p.errors, p.error_classes) == (3, 2, 1, ["no such line: 12"])
+    assert (p.peak_input_tokens, p.output_tokens, p.total_tokens) == (2040, 39, 2079)
+    assert (p.first_prompt, p.last_text) == ("why is the night bus late?", "Line 9 waits.")
 
 
 def test_odd_error_payloads(spark):
@@ -55,18 +55,18 @@ def test_odd_error_payloads(spark):
     assert p.error_classes == ["first line", "E" * 80, "from json text"]
 
 
-def test_first_prompt_skips_meta_and_tool_results(spark):
-    evs = [user("s", 1, "<caveat>", isMeta=True),
-           user("s", 2, [{"type": "tool_result", "content": "x"}]),
-           user("s", 3, "actual prompt")]
-    assert profile_of(spark, evs)["s"].first_prompt == "actual prompt"
+def test_first_prompt_is_the_first_text_of_a_person(spark):
+    evs = [assistant("s", 0, [{"type": "text", "text": "Welcome back."}]),
+           user("s", 1, "notice from the client", isMeta=True),
+           user("s", 2, [{"type": "tool_result", "content": "left over"}]),
+           user("s", 3, [{"type": "image"}, {"type": "text", "text": "draw the tram map"}]), user("s", 4, "in colour")]
+    assert profile_of(spark, evs)["s"].first_prompt == "draw the tram map"
 
 
 def test_self_review_sessions_are_flagged(spark):
-    evs = [user("a", 1, "/review-agent-runs --since 7d"), user("b", 1, "fix the bug in foo.py"),
-           user("c", 1, "review-agent-runs without slash")]
-    p = profile_of(spark, evs)
-    assert (p["a"].self_ref, p["b"].self_ref, p["c"].self_ref) == (True, False, False)
+    prompts = {"own": "please run /review-agent-runs now", "longer": "/review-agent-runsheet", "bare": "how do review-agent-runs work?", "empty": ""}
+    p = profile_of(spark, [user(sid, 1, text) for sid, text in prompts.items()])
+    assert {sid for sid in p if p[sid].self_ref} == {"own"}
 
 
 def test_retry_loops(spark):
