@@ -31,6 +31,8 @@ REGISTERS, BANDS, ROWS = 192, 32, 5
 BITS, KEPT = np.uint64(40), 10
 #: Sets are compared in full if their estimated similarity is at most so many standard errors too low.
 MARGIN = 4
+#: Sets of at most so many shingles travel with their sketch, so that their pairs are settled where they meet.
+SMALL = 256
 #: Members of a band that are held at a time.
 SLICE = 1000
 NONE = ~np.uint64(0)
@@ -100,16 +102,19 @@ def band_rows(sketches: DataFrame) -> DataFrame:
     return sketches.select("doc_id", "sketch").mapInArrow(banded, "band long, node long")
 
 
+def similar(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
+    """Whether two sorted sets have at least ``percent`` similarity."""
+    a, b = sorted((a, b), key=len)
+    common = int((b[np.minimum(np.searchsorted(b, a), len(b) - 1)] == a).sum())
+    return 100 * common >= percent * (len(a) + len(b) - common)
+
+
 def linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) whose full sets are similar enough."""
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            common, union = np.zeros((2, batch.num_rows), np.int64)
-            for i, (a, b) in enumerate(zip(utf8_rows(batch["set_a"]), utf8_rows(batch["set_b"]))):
-                a, b = sorted((a.view(np.uint64), b.view(np.uint64)), key=len)
-                common[i] = (b[np.minimum(np.searchsorted(b, a), len(b) - 1)] == a).sum()
-                union[i] = len(a) + len(b) - common[i]
-            yield batch.select(["a", "b"]).filter(pa.array(100 * common >= percent * union))
+            alike = [similar(a.view(np.uint64), b.view(np.uint64), percent) for a, b in zip(utf8_rows(batch["set_a"]), utf8_rows(batch["set_b"]))]
+            yield batch.select(["a", "b"]).filter(pa.array(alike, pa.bool_()))
 
     both = pairs.join(sets.select(F.col("node").alias("a"), F.col("codes").alias("set_a")), "a").join(
         sets.select(F.col("node").alias("b"), F.col("codes").alias("set_b")), "b")
@@ -128,7 +133,7 @@ def first_shared_band(rows: np.ndarray, own: np.ndarray) -> np.ndarray:
     return equal.all(axis=2).argmax(axis=1)
 
 
-def open_pairs(meetings: DataFrame, roots: DataFrame, sketches: DataFrame, least: float, width: int) -> DataFrame:
+def open_pairs(meetings: DataFrame, roots: DataFrame, sketches: DataFrame, least: float, width: int, percent: int) -> DataFrame:
     """(a, b, more): the ``width`` most similar pairs of each group with documents of other groups in its bands.
 
     Members of a band are dealt into slices, and those outside its largest group visit every slice, so no
@@ -145,18 +150,21 @@ def open_pairs(meetings: DataFrame, roots: DataFrame, sketches: DataFrame, least
             F.array().cast("array<int>")))).alias("at"))
     placed = placed.select("band", "node", "root", (F.col("at") < 0).alias("visits"),
                            F.when(F.col("at") < 0, -1 - F.col("at")).otherwise(F.col("at")).alias("slice"))
-    placed = placed.join(sketches.select(F.col("doc_id").alias("node"), "n_shingles", "sketch"), "node")
+    placed = placed.join(sketches, "node")
 
     def compare(band: pa.Table) -> Iterator[tuple[int, int, bool]]:
         nodes, root, size = (band[name].to_numpy() for name in ("node", "root", "n_shingles"))
         rows, visits = matrix(band["sketch"]), band["visits"].to_numpy()
         homes, keys = np.flatnonzero(~visits), band_keys(rows)
+        small = [x.view(np.uint64) for x in utf8_rows(band["small_set"])]
         found: dict[int, set[tuple[float, int, int]]] = {}
         for i in np.flatnonzero(visits) if len(homes) else []:
             other = homes[root[homes] != root[i]]
             likeness = estimated((rows[other] == rows[i]).mean(axis=1), size[other], size[[i]])
             near = np.flatnonzero(likeness >= least)
             near = near[keys[i, first_shared_band(rows[other[near]], rows[i])] == band["band"][0].as_py()]
+            if len(small[i]):
+                near = near[[not len(small[j]) or similar(small[i], small[j], percent) for j in other[near]]] if len(near) else near
             best = near[np.argsort(-likeness[near], kind="stable")[:width + 1]]
             of = found.setdefault(int(root[i]), set())
             of.update((-float(likeness[j]), *sorted((int(nodes[i]), int(nodes[other[j]])))) for j in best)
@@ -216,12 +224,15 @@ def group_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFram
     sets = written(docs.join(met, "doc_id").select("doc_id", "set_key", "text").mapInArrow(
         coded, "node long, codes binary").dropDuplicates(["node"]), "full-sets")
 
+    small = F.when(F.octet_length("codes") <= 8 * SMALL, F.col("codes"))
+    evidence = written(sketches.select(F.col("doc_id").alias("node"), "n_shingles", "sketch").join(
+        sets.select("node", small.alias("small_set")), "node"), "met-sketches")
     pairs = written(best_centres(meetings), "compared-pairs")
     compared = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
     roots = written(connected_components(linked(pairs, sets, percent)), "group-roots")
     width = 64
     while True:
-        found = written(open_pairs(meetings, roots, sketches, least, width), "open-pairs")
+        found = written(open_pairs(meetings, roots, evidence, least, width, percent), "open-pairs")
         fresh = written(found.select("a", "b").join(compared, ["a", "b"], "left_anti"), "compared-pairs")
         links = written(linked(fresh, sets, percent), "found-links")
         if links.isEmpty():
