@@ -12,6 +12,7 @@ component that is already whole aren't looked for.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 from math import ceil, floor, log
 
 import numpy as np
@@ -126,12 +127,14 @@ def with_possible_partners(docs: DataFrame, words: int, percent: int, rounds: in
 
     A link shares at least ``percent`` of the shingles of either set. Shingles that one document
     alone holds are shared with none, so a document with too many of them has no partner. Without
-    it others may have too many in turn, so this is repeated among those that are left.
+    it others may have too many in turn, so this is repeated among those that are left. The first time
+    only one of several equal shares of all shingles is counted: if even there too many are alone,
+    there are too many in all, and most documents go.
     """
-    def shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def shingles(batches: Iterator[pa.RecordBatch], shares: int) -> Iterator[pa.RecordBatch]:
         of = Shingles(words)
         for batch in batches:
-            found = [of(x) for x in utf8_rows(batch["text"])]
+            found = [s[s % np.uint64(shares) == 0] for s in map(of, utf8_rows(batch["text"]))]
             sizes = np.array([len(s) for s in found])
             if sizes.sum():
                 yield pa.RecordBatch.from_arrays(
@@ -139,8 +142,10 @@ def with_possible_partners(docs: DataFrame, words: int, percent: int, rounds: in
                     ["shingle", "doc_id"])
 
     left = docs
-    for _ in range(rounds):
-        held = left.mapInArrow(shingles, "shingle long, doc_id long").groupBy("shingle").agg(
+    for i in range(rounds):
+        # Half as many again as may be alone, so that a document with nothing in common surely goes.
+        shares = max(1, floor(100 / (1.5 * (100 - percent)))) if i == 0 and percent < 100 else 1
+        held = left.mapInArrow(partial(shingles, shares=shares), "shingle long, doc_id long").groupBy("shingle").agg(
             F.count("*").alias("holders"), F.min("doc_id").alias("doc_id"))
         alone = held.where("holders = 1").groupBy("doc_id").agg(F.count("*").alias("alone"))
         open_ids = docs.select("doc_id", "n_shingles").join(alone, "doc_id", "left").where(
