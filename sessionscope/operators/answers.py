@@ -86,8 +86,8 @@ def parse_findings(responses: DataFrame, mode: str = "whole_answer",
     return findings, rejects
 
 
-def parse_summaries(responses: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Typed per-session summaries (session id from the row key) and rejected answers."""
+def parse_summaries(responses: DataFrame, keep: tuple[str, ...] = ()) -> tuple[DataFrame, DataFrame]:
+    """Typed per-session summaries (session id from the row key), with their answer's columns ``keep``, and rejected answers."""
     rows = extract_json(responses.where(F.col("kind") == "summary"))
     rows = rows.withColumn("_obj", json_object(F.col("json")))
     reason = F.when(F.col("status") != "ok", F.col("status")).when(F.col("_obj").isNull(), F.lit("not_object"))
@@ -103,7 +103,7 @@ def parse_summaries(responses: DataFrame) -> tuple[DataFrame, DataFrame]:
         clamp_list(s, "tools_chained").alias("tools_chained"),
         clamp_list(s, "errors_encountered").alias("errors_encountered"),
         F.coalesce(_string(s, "failure_mode_hint"), F.lit("NONE")).alias("failure_mode_hint"),
-        F.coalesce(_string(s, "actionable_pattern_seed"), F.lit("")).alias("actionable_pattern_seed"),
+        F.coalesce(_string(s, "actionable_pattern_seed"), F.lit("")).alias("actionable_pattern_seed"), *keep,
     )
     return summaries, rejects
 

@@ -172,6 +172,19 @@ def session_profile(events: DataFrame, self_pattern: str = SELF_REVIEW_PATTERN,
     )
 
 
+def session_texts(events: DataFrame, self_pattern: str = SELF_REVIEW_PATTERN) -> DataFrame:
+    """First prompt, last text, first and last thinking and self-review flag per session, as in
+    ``session_profile``, by one partial aggregate and one exchange."""
+    rows = session_rows(events)
+    assistant = F.col("event_type") == "assistant"
+    thought = F.when(assistant & (F.col("thinking") != ""), F.col("ord"))
+    texts = rows.groupBy("session_id").agg(
+        F.min_by("prompt", F.when(F.col("is_event_row") & F.col("prompt").isNotNull(), F.col("ord"))).alias("first_prompt"),
+        F.coalesce(F.max_by("text", F.when(assistant & F.col("text").isNotNull(), F.col("ord"))), F.lit("")).alias("last_text"),
+        F.min_by("thinking", thought).alias("first_thinking"), F.max_by("thinking", thought).alias("last_thinking"))
+    return texts.withColumn("self_ref", self_reference(F.col("first_prompt"), self_pattern))
+
+
 def session_totals(events: DataFrame) -> DataFrame:
     """Dev, project, start, tokens and errors per session: the plain aggregates of
     ``session_profile`` (same definitions) without its ordered measures, so no window and

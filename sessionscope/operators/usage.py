@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sessionscope.functions.variants import vbigint, vstr, vtrue
@@ -39,12 +39,11 @@ def token_ledger(events: DataFrame) -> DataFrame:
     return ledger.withColumn("cached_share", F.when(read != 0, F.col("cache_read_tokens") / read))
 
 
-def tool_outcomes(events: DataFrame) -> DataFrame:
-    """Per tenant and tool: calls, answered and failed ones, and the median wait for a result.
+def tool_calls(events: DataFrame) -> DataFrame:
+    """Tool calls with their results: (session_id, id, ord, call, result), each a struct of org, time, tool and failure.
 
     A call is an id within a session; the first use and the first result of it stand for lines
-    that were written again. Waits are counted before they meet, so a tool that most calls use
-    brings one row per distinct wait to its group.
+    that were written again.
     """
     block, event_type = F.col("block"), F.col("event_type")
     kind = F.try_variant_get(block, "$.type", "string")
@@ -57,12 +56,39 @@ def tool_outcomes(events: DataFrame) -> DataFrame:
         is_call.alias("is_call"), order_key().alias("ord"),
         F.struct("org", F.unix_micros("ts").alias("at"), F.coalesce(vstr(block, "$.name"), F.lit("?")).alias("tool"),
                  vtrue(block, "$.is_error").alias("failed")).alias("part")).where("id is not null")
-    calls = parts.groupBy("session_id", "id").agg(
-        F.min_by("part", F.when(F.col("is_call"), F.col("ord"))).alias("call"),
+    call_ord = F.when(F.col("is_call"), F.col("ord"))
+    return parts.groupBy("session_id", "id").agg(
+        F.min(call_ord).alias("ord"), F.min_by("part", call_ord).alias("call"),
         F.min_by("part", F.when(~F.col("is_call"), F.col("ord"))).alias("result")).where("call is not null")
-    waits = calls.groupBy(F.col("call.org").alias("org"), F.col("call.tool").alias("tool"),
+
+
+def tool_outcomes(events: DataFrame) -> DataFrame:
+    """Per tenant and tool: calls, answered and failed ones, and the median wait for a result.
+
+    Waits are counted before they meet, so a tool that most calls use brings one row per distinct wait
+    to its group.
+    """
+    waits = tool_calls(events).groupBy(F.col("call.org").alias("org"), F.col("call.tool").alias("tool"),
                           (F.col("result.at") - F.col("call.at")).alias("wait")).agg(
         F.count("*").alias("calls"), F.count("result").alias("answered"), F.count_if(F.col("result.failed")).alias("failed"))
     return waits.groupBy("org", "tool").agg(
         F.sum("calls").alias("calls"), F.sum("answered").alias("answered"), F.sum("failed").alias("failed"),
         (F.percentile("wait", F.lit(0.5), F.col("calls")) / 1_000_000).alias("median_wait_s"))
+
+
+def failing_paths(events: DataFrame) -> DataFrame:
+    """Per tenant, sequences of three consecutive tool calls of a session and how often the third fails.
+
+    ``lift`` compares a path's share of failures with that of all the tenant's paths.
+    """
+    before = Window.partitionBy("session_id").orderBy("ord")
+    calls = tool_calls(events).select("session_id", "ord", F.col("call.org").alias("org"), F.col("call.tool").alias("tool_3"),
+                                      F.coalesce("result.failed", F.lit(False)).alias("fails"))
+    paths = calls.select("*", F.lag("tool_3", 2).over(before).alias("tool_1"), F.lag("tool_3").over(before).alias("tool_2")).where("tool_1 is not null")
+    per_path = paths.groupBy("org", "tool_1", "tool_2", "tool_3").agg(
+        F.count("*").alias("paths"), F.count_distinct("session_id").alias("sessions"), F.count_if("fails").alias("failed"))
+    totals = per_path.groupBy("org").agg((F.sum("failed") / F.sum("paths")).alias("usual"))
+    share = F.col("failed") / F.col("paths")
+    return per_path.join(totals, "org").select(
+        "org", "tool_1", "tool_2", "tool_3", "paths", "sessions", "failed", share.alias("fail_share"),
+        F.when(F.col("usual") > 0, share / F.col("usual")).alias("lift"))

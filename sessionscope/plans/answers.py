@@ -97,6 +97,14 @@ def tfidf_fallback_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     return cl.tfidf_vectors(ans.embedding_text(summaries), ["session_id", "attempt"])
 
 
+def text_summary_clustering(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of session summaries by wording, for runs without vectors, with the terms that mark each."""
+    answers = responses(spark, folder)
+    summaries, _ = ans.parse_summaries(answers, ("response_id",))
+    latest = summaries.groupBy("session_id").agg(F.max_by(F.struct(*summaries.columns), F.struct("attempt", "response_id")).alias("s"))
+    return cl.text_groups(ans.embedding_text(latest.select("s.*")).select("session_id", "text"))
+
+
 def _points(spark: SparkSession, folder: str) -> DataFrame:
     return cl.summary_points(read_table(spark, folder, "summary_vectors"))
 

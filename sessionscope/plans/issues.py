@@ -278,7 +278,6 @@ def full_analysis_run(spark: SparkSession, folder: str, org: str | None = None,
     the audit record. Each stage's result is written below a run folder, so later stages
     read it instead of recomputing, and its count is taken once.
     """
-    from sessionscope.plans import answers as ap
     from sessionscope.plans import prompts as pp
     from sessionscope.plans.common import lake_as_of, largest_tenant, transcript_lines
     from sessionscope.plans.sessions import ranked_sessions

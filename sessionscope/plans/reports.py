@@ -54,6 +54,11 @@ def tool_call_outcomes(spark: SparkSession, folder: str) -> DataFrame:
     return usage.tool_outcomes(events(transcript_lines(spark, folder)))
 
 
+def failing_tool_paths(spark: SparkSession, folder: str) -> DataFrame:
+    """Per tenant, which three tool calls in a row most often end in an error."""
+    return usage.failing_paths(events(transcript_lines(spark, folder)))
+
+
 def error_class_frequency(spark: SparkSession, folder: str) -> DataFrame:
     """Per tenant, error classes by hits with the sessions that hit each, ranked."""
     ev = events(transcript_lines(spark, folder))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from sessionscope.operators import sessions as ops
 from sessionscope.operators.answers import parse_summaries
 from sessionscope.operators.clustering import clustering_enabled
+from sessionscope.operators.followup import work_followup
 from sessionscope.operators.turns import turn_openings
 from sessionscope.plans.common import lake_as_of, largest_tenant, newest, transcript_lines
 from sessionscope.session import materialise, run_folder
@@ -64,21 +65,18 @@ def fleet_run_record(spark: SparkSession, folder: str, as_of: str | None = None,
 
 def first_user_prompt(spark: SparkSession, folder: str) -> DataFrame:
     """Each session's first real user prompt (meta and tool-result-only events skipped)."""
-    prof = ops.session_profile(events(transcript_lines(spark, folder)))
-    return prof.select("session_id", "first_prompt")
+    return ops.session_texts(events(transcript_lines(spark, folder))).select("session_id", "first_prompt")
 
 
 def last_assistant_text(spark: SparkSession, folder: str) -> DataFrame:
     """The last text block an assistant wrote in each session ('' when none)."""
-    prof = ops.session_profile(events(transcript_lines(spark, folder)))
-    return prof.select("session_id", "last_text")
+    return ops.session_texts(events(transcript_lines(spark, folder))).select("session_id", "last_text")
 
 
 def self_reference_filter(spark: SparkSession, folder: str,
                           self_pattern: str = ops.SELF_REVIEW_PATTERN) -> DataFrame:
     """Flag sessions whose first prompt runs the analyser's own review command."""
-    prof = ops.session_profile(events(transcript_lines(spark, folder)), self_pattern)
-    return prof.select("session_id", "self_ref")
+    return ops.session_texts(events(transcript_lines(spark, folder)), self_pattern).select("session_id", "self_ref")
 
 
 def top_tools(spark: SparkSession, folder: str) -> DataFrame:
@@ -111,8 +109,13 @@ def session_outcome(spark: SparkSession, folder: str) -> DataFrame:
 
 def thinking_digest(spark: SparkSession, folder: str) -> DataFrame:
     """First and last non-empty thinking of each session, 200 characters each."""
-    prof = ops.session_profile(events(transcript_lines(spark, folder)))
-    return prof.select("session_id", ops.thinking_digest(F.col("first_thinking"), F.col("last_thinking")).alias("digest"))
+    texts = ops.session_texts(events(transcript_lines(spark, folder)))
+    return texts.select("session_id", ops.thinking_digest(F.col("first_thinking"), F.col("last_thinking")).alias("digest"))
+
+
+def unfinished_work_followup(spark: SparkSession, folder: str) -> DataFrame:
+    """Every session that didn't complete its task, with the later one in which its developer did."""
+    return work_followup(events(transcript_lines(spark, folder)))
 
 
 def session_event_order(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,8 +5,6 @@ from __future__ import annotations
 import json
 from datetime import datetime
 
-from pyspark.sql import functions as F
-
 from sessionscope.operators import answers as ans
 from sessionscope.operators import candidates as cand
 

@@ -7,7 +7,6 @@ import json
 import random
 
 from lake_builders import lines_frame, ts
-from pyspark.sql import functions as F
 
 from sessionscope.operators import sessions as ops
 from sessionscope.sources.transcripts import events
