@@ -123,7 +123,7 @@ class Region:
 
 
 def with_possible_partners(docs: DataFrame, words: int, percent: int, rounds: int = 3) -> DataFrame:
-    """Ids of the documents that may link with another: (doc_id).
+    """The documents that may link with another: (doc_id, n_shingles, text).
 
     A link shares at least ``percent`` of the shingles of either set. Shingles that one document
     alone holds are shared with none, so a document with too many of them has no partner. Without
@@ -150,9 +150,9 @@ def with_possible_partners(docs: DataFrame, words: int, percent: int, rounds: in
         alone = held.where("holders = 1").groupBy("doc_id").agg(F.count("*").alias("alone"))
         open_ids = docs.select("doc_id", "n_shingles").join(alone, "doc_id", "left").where(
             100 * (F.col("n_shingles") - F.coalesce("alone", F.lit(0))) >= percent * F.col("n_shingles"))
-        ids = written(open_ids.select("doc_id"), "possible-partners")
-        docs = left = left.join(ids, "doc_id", "left_semi")
-    return ids
+        # Written, so that the texts of all documents are shuffled for the first round only.
+        docs = left = written(left.join(open_ids.select("doc_id"), "doc_id", "left_semi"), "possible-partners")
+    return left
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -185,7 +185,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
                                               pa.array(np.repeat(batch["doc_id"].to_numpy(), [len(p) for p in found]))], ["part", "node"])
 
     same = Window.partitionBy("part").orderBy("node")
-    rows = docs.join(possible, "doc_id").mapInArrow(part_rows, "part long, node long")
+    rows = possible.select("doc_id", "text").mapInArrow(part_rows, "part long, node long")
     ties = rows.select("node", F.lag("node").over(same).alias("before")).where("before is not null and before != node")
     regions = connected_components(ties.select(F.col("node").alias("a"), F.col("before").alias("b")).distinct())
 
@@ -202,7 +202,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
         root = Region([found[i] for i in order], percent).join()
         return pa.table({"doc_id": ids[order], "linked": ids[order][root]})
 
-    members = docs.join(regions.withColumnRenamed("node", "doc_id"), "doc_id").select("root", "doc_id", "text")
+    members = possible.join(regions.withColumnRenamed("node", "doc_id"), "doc_id").select("root", "doc_id", "text")
     linked = (members.mapInArrow(sets, "root long, doc_id long, codes binary")
               .groupBy("root").applyInArrow(join, "doc_id long, linked long"))
     classes = firsts.join(linked, "doc_id", "left").select("set_key", F.coalesce("linked", "doc_id").alias("component_id"))
