@@ -43,12 +43,15 @@ def fingerprints(texts: DataFrame, lexicon: DataFrame, subsets: int = 24, key: t
         F.sort_array(F.collect_set(F.when(F.col("known"), F.col("term")))).alias("band"),
         F.bit_xor("term").alias("all"))
     rate = F.expr("cast(greatest(0, round(log2(size(band)) - 0.5)) as int)")
-    hashes = f"""transform(sequence(0, {subsets - 1}), k -> filter(band,
-                 t -> (shiftrightunsigned(xxhash64(t, k), 8) & (shiftleft(1L, r) - 1)) = 0))"""
-    marks = F.expr(f"""map_from_arrays(array(rate, rate + 1), transform(array(rate, rate + 1),
-                       r -> transform({hashes}, kept -> if(size(kept) = 0, null, hash(kept)))))""")
+    # A subset at the next rate lies inside the one at this rate, so only the few terms kept are looked at again.
+    inside = "(shiftrightunsigned(xxhash64(t, k), 8) & (shiftleft(1L, {}) - 1)) = 0"
+    kept = F.expr(f"transform(sequence(0, {subsets - 1}), k -> filter(band, t -> {inside.format('rate')}))")
+    fewer = F.expr(f"transform(kept, (terms, k) -> filter(terms, t -> {inside.format('rate + 1')}))")
+    marks = F.expr("""map_from_arrays(array(rate, rate + 1), transform(array(kept, fewer),
+                      subsets -> transform(subsets, terms -> if(size(terms) = 0, null, hash(terms)))))""")
     whole = F.create_map(F.lit(-1), F.array(F.hash("all")))
-    return held.withColumn("rate", rate).select(*key, F.when(F.size("band") > 0, marks).otherwise(whole).alias("marks"))
+    held = held.withColumn("rate", rate).withColumn("kept", kept).withColumn("fewer", fewer)
+    return held.select(*key, F.when(F.size("band") > 0, marks).otherwise(whole).alias("marks"))
 
 
 def likeness(one: str, other: str) -> Column:
@@ -67,7 +70,8 @@ def neighbours(docs: DataFrame) -> DataFrame:
     Ids are dealt by range and numbered by partition in a written table, so no task sees all of them.
     """
     ids = docs.select("doc_id", F.length("text").alias("n")).repartitionByRange("doc_id")
-    ids = written(ids.select("doc_id", "n", F.spark_partition_id().alias("part")), "document-order").dropDuplicates(["doc_id"])
+    ids = written(ids.select("doc_id", "n", F.spark_partition_id().alias("part")), "document-order")
+    ids = ids.groupBy("doc_id", "part").agg(F.max("n").alias("n"))  # rows of one id are in one part
     within = Window.partitionBy("part").orderBy("doc_id")
     ring = Window.orderBy("part")  # one row per partition
     edges = ids.groupBy("part").agg(F.min("doc_id").alias("first"), F.max(F.struct("doc_id", "n")).alias("last"))
@@ -83,22 +87,23 @@ def fingerprint_edits(docs: DataFrame, subsets: int = 24) -> DataFrame:
     """Fingerprint every document and a copy whose last quarter is the beginning of the next document.
 
     Returns (doc_id, n_chars, edited_sha256, fingerprint, edited_fingerprint, near_edited, near_next).
-    Missing texts are empty; of rows that share an id, one is taken.
+    Missing texts are empty; of rows that share an id, the longest text is taken, the last in order
+    among equally long ones.
     """
     docs = texts_of(docs)
     lexicon = written(band_lexicon(docs), "lexicon")
-    placed = docs.join(written(neighbours(docs), "neighbours"), "doc_id")
-    heads = (placed.select(F.col("previous_id").alias("doc_id"), F.expr("substring(text, 1, wanted)").alias("head"))
-             .groupBy("doc_id").agg(F.max("head").alias("head")))
-    kept = F.expr("substring(text, 1, length(text) - cast(floor(length(text) / 4) as int))")
-    versions = placed.join(heads, "doc_id").select("doc_id", "next_id", "text", F.concat(kept, "head").alias("edited"))
+    single = docs.groupBy("doc_id").agg(F.max(F.struct(F.length("text").alias("n_chars"), "text")).alias("t")).select("doc_id", "t.*")
+    placed = single.join(written(neighbours(docs), "neighbours"), "doc_id")
+    heads = placed.select(F.col("previous_id").alias("doc_id"), F.expr("substring(text, 1, wanted)").alias("head"))
+    kept = F.expr("substring(text, 1, n_chars - cast(floor(n_chars / 4) as int))")
+    versions = placed.join(heads, "doc_id").select("doc_id", "next_id", "n_chars", "text", F.concat(kept, "head").alias("edited"))
     both = versions.select("doc_id", F.posexplode(F.array("text", "edited")).alias("edit", "text"))
     marks = fingerprints(both, lexicon, subsets, ("doc_id", "edit"))
     marks = marks.groupBy("doc_id").agg(F.max(F.when(F.col("edit") == 0, F.to_json("marks"))).alias("fingerprint"),
                                         F.max(F.when(F.col("edit") == 1, F.to_json("marks"))).alias("edited_fingerprint"))
-    facts = versions.groupBy("doc_id").agg(F.max(F.struct(
-        F.length("text").cast("long").alias("n_chars"), F.sha2(F.col("edited"), 256).alias("edited_sha256"), "next_id")).alias("f"))
-    own = facts.select("doc_id", "f.*").join(marks, "doc_id")
+    marks = written(marks, "fingerprints")  # read twice: for a document and for the one before it
+    facts = versions.select("doc_id", F.col("n_chars").cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"), "next_id")
+    own = facts.join(marks, "doc_id")
     following = marks.select(F.col("doc_id").alias("next_id"), F.col("fingerprint").alias("next_fingerprint"))
     read = lambda name: F.from_json(name, "map<string,array<int>>")
     near = own.join(following, "next_id").withColumns(

@@ -244,3 +244,12 @@ def test_edits_leave_most_subsets(docs, nothing):
         assert found[i * 3].edited_sha256 == hashlib.sha256(edited.encode()).hexdigest()
         assert 0 <= found[i * 3].near_edited <= 1 and 0 <= found[i * 3].near_next <= 1
     assert found[21].fingerprint == found[27].fingerprint and fingerprint_edits(nothing).count() == 0
+
+
+def test_fingerprints_of_rows_that_share_an_id(spark):
+    rows = [(1, prose(3, 80)), (1, "short"), (1, None), (2, prose(4, 80)), (2, prose(4, 80)), (None, "no id")]
+    found = by_id(fingerprint_edits(spark.createDataFrame(rows, "doc_id long, text string")))
+    single = by_id(fingerprint_edits(spark.createDataFrame([rows[0], rows[3]], "doc_id long, text string")))
+    assert set(found) == {1, 2}
+    assert [found[i].edited_sha256 for i in (1, 2)] == [single[i].edited_sha256 for i in (1, 2)]
+    assert [found[i].n_chars for i in (1, 2)] == [len(rows[0][1]), len(rows[3][1])]
