@@ -179,4 +179,7 @@ def read_archives(index: DataFrame, folder: str) -> DataFrame:
                 if rows:
                     yield batch_of(rows)
 
-    return index.select("archive").distinct().mapInArrow(read, RECORD_SCHEMA)
+    names = index.select("archive").distinct()
+    # Names are so short that adaptive execution would put all of them into one task, and so all archives.
+    tasks = min(names.count(), 8 * index.sparkSession.sparkContext.defaultParallelism)
+    return names.repartition(max(1, tasks)).mapInArrow(read, RECORD_SCHEMA)
