@@ -10,6 +10,8 @@ from sessionscope.functions.text import slugify
 from sessionscope.operators import answers as ans
 from sessionscope.operators import clustering as cl
 from sessionscope.operators.candidates import SOURCE_CLUSTER, SOURCE_FINDING, strategy_sources
+from sessionscope.operators.evidence import check_evidence
+from sessionscope.plans.common import transcript_events
 from sessionscope.session import run_folder
 from sessionscope.tables import read_table
 
@@ -74,6 +76,12 @@ def prompt_table_roundtrip(spark: SparkSession, folder: str, orphans_path: str |
     return prompts
 
 
+def finding_evidence_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Every quote that a finding rests on, with the sessions and lines it stands in; invented ones have none."""
+    findings, _ = ans.parse_findings(read_table(spark, folder, "run_answers"), keep=("response_id",))
+    return check_evidence(findings, transcript_events(spark, folder))
+
+
 def candidate_comparison_text(spark: SparkSession, folder: str) -> DataFrame:
     """The text by which every finding and every named cluster is compared with filed issues."""
     findings, _ = ans.parse_findings(responses(spark, folder))

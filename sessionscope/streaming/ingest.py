@@ -81,14 +81,14 @@ EVENT_TABLE_SCHEMA = ("line_id bigint, org string, dev string, proj string, sess
 QUARANTINE_SCHEMA = "line_id bigint, org string, dev string, proj string, file_name string, line_no bigint, line string"
 
 
-def session_metric_updates(lines: DataFrame) -> DataFrame:
-    """Streaming aggregate of per-session metrics over a stream of transcript lines."""
+def session_metric_updates(lines: DataFrame, by: tuple[str, ...] = ("session_id",)) -> DataFrame:
+    """Metrics of transcript lines, a stream or not, per session or by the columns ``by``."""
     ev = parse_lines(lines).where(F.col("is_event") & F.col("session_id").isNotNull())
-    rows = explode_blocks(ev, keep=["session_id", "ts", "event_type", "output_tokens"], outer=True)
+    rows = explode_blocks(ev, keep=[*by, "ts", "event_type", "output_tokens"], outer=True)
     ev_row = F.col("pos").isNull() | (F.col("pos") == 0)
     assistant = F.col("event_type") == "assistant"
     user = F.col("event_type") == "user"
-    return rows.groupBy("session_id").agg(
+    return rows.groupBy(*by).agg(
         F.sum(F.when(ev_row, 1).otherwise(0)).cast("bigint").alias("events"),
         F.sum(F.when(assistant & (F.col("block_type") == "tool_use"), 1).otherwise(0)).cast("bigint").alias("tool_calls"),
         F.sum(F.when(user & (F.col("block_type") == "tool_result") & F.col("is_error"), 1).otherwise(0))

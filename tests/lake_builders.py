@@ -17,9 +17,9 @@ def line(event) -> str:
 
 
 def lines_frame(spark: SparkSession, events: list, org: str = "acme", dev: str = "d" * 16,
-                proj: str = "p" * 16, file_name: str = "f.jsonl", start_id: int = 0):
+                proj: str = "p" * 16, file_name: str = "f.jsonl", start_id: int = 0, landed: datetime = LANDED):
     """A transcript_lines table from event dicts (or raw line texts), one file."""
-    rows = [(start_id + i, org, dev, proj, file_name, i + 1, LANDED, line(e)) for i, e in enumerate(events)]
+    rows = [(start_id + i, org, dev, proj, file_name, i + 1, landed, line(e)) for i, e in enumerate(events)]
     return spark.createDataFrame(rows, LINE_SCHEMA)
 
 
