@@ -35,13 +35,24 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -
     return docs.join(copies.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
 
 
+#: A text without the words of its ``factors``; the white space behind every kept word stays.
+KEPT_TEXT = """array_join(flatten(transform(sequence(0, size(factors)), i -> slice(words,
+    coalesce(get(factors, i - 1).start + get(factors, i - 1).length, 0) + 1,
+    coalesce(get(factors, i).start, size(words)) - coalesce(get(factors, i - 1).start + get(factors, i - 1).length, 0)))), '')"""
+
+
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Cut passages of 50 words or more that stand earlier; documents of which nothing is left go."""
-    cut = remove_copies(docs, width=50).where("n_removed > 0").select("doc_id", F.col("text").alias("rest"))
-    joined = docs.join(cut, "doc_id", "left").where("rest is null or rest != ''")
-    text = F.coalesce("rest", "text")
-    return joined.withColumns({"text": text, "n_chars": F.when(F.col("rest").isNull(), F.col("n_chars"))
-                               .otherwise(F.length("rest")).cast("long")}).select(docs.columns)
+    """Cut passages of 50 words or more that stand earlier; documents of which nothing is left go.
+
+    What is left keeps its line breaks. ``n_chars``, where there is such a column, follows the text.
+    """
+    cut = remove_copies(docs, width=50).where("n_removed > 0").select("doc_id", "factors").alias("cut")
+    joined = docs.alias("whole").join(cut, F.col("whole.doc_id") == F.col("cut.doc_id"), "left")
+    words = F.regexp_extract_all("whole.text", F.lit(r"[^\x20\x09-\x0D]+[\x20\x09-\x0D]*"), F.lit(0))
+    joined = joined.select(F.struct("whole.*").alias("whole"), "factors", F.when(F.col("factors").isNotNull(), words).alias("words"))
+    joined = joined.select("whole", F.when(F.col("factors").isNotNull(), F.expr(KEPT_TEXT)).alias("rest")).where("rest is null or rest != ''")
+    changed = {"text": F.col("rest"), "n_chars": F.length("rest").cast("long")}
+    return joined.select(*(F.coalesce(changed.get(name, F.lit(None)), F.col("whole")[name]).alias(name) for name in docs.columns))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
