@@ -3,7 +3,8 @@
 Most text is settled without sorting. A stretch is a run of neighbouring windows with one anchor
 (see ``repeats``). Stretches whose anchor one document alone holds are new; a stretch that an
 earlier document holds as a whole is a copy; the only variant of its anchor is new where it stands
-first. What remains are the edges of copies: their windows go into shards of bounded size, whose
+first. What remains are the edges of copies and short common phrases. Longer anchors rule out the
+windows around those phrases; the others go into shards of bounded size, whose
 suffixes are put in order by induced sorting. Neighbours in that order with a common prefix of a
 whole window are one string, and each string leaves a shard once, with its first holder. Strings of
 different shards meet in an aggregation, which spills to disk where a shard's worth isn't enough.
@@ -24,6 +25,11 @@ from sessionscope.llm.texts import Powers, mixed, texts_of, utf8_rows, written
 RESULT = "doc_id long, kept binary, n_bytes long, n_removed long, spans array<struct<start:int,length:int>>"
 
 
+def values(batch: pa.RecordBatch, row: int, *columns: str) -> list[np.ndarray | None]:
+    """The arrays that a row holds in some columns; a missing one is None."""
+    return [None if not (x := batch[c][row]).is_valid else x.values.to_numpy() for c in columns]
+
+
 def suffix_order(text: np.ndarray, depth: int) -> np.ndarray:
     """Starts of all suffixes, ordered by at least their first ``depth`` symbols.
 
@@ -101,6 +107,15 @@ def stretches(hashes: np.ndarray, anchors: np.ndarray, width: int) -> tuple[np.n
     return starts, mixed(mixed(hashes[starts]) + hashes[starts + lengths - 1] + lengths.astype(np.uint64))
 
 
+def pieces_of(open_windows: np.ndarray, width: int, most: int = 4096) -> list[tuple[int, int]]:
+    """Start and end of the text under each run of marked windows; runs are cut at multiples of ``most``."""
+    at = np.flatnonzero(open_windows)
+    if not len(at):
+        return []
+    first = np.flatnonzero(np.concatenate([[True], (np.diff(at) > 1) | (at[1:] % most == 0)]))
+    return list(zip(at[first].tolist(), (at[np.append(first[1:], len(at)) - 1] + width).tolist()))
+
+
 def remove_copied_bytes(docs: DataFrame, width: int = 50, shard_bytes: int = 4 << 20) -> DataFrame:
     """Documents without the bytes of every ``width``-byte string that a document of a smaller id holds.
 
@@ -109,6 +124,7 @@ def remove_copied_bytes(docs: DataFrame, width: int = 50, shard_bytes: int = 4 <
     aren't earlier than each other.
     """
     windows, powers = Windows(width, 18, words=False), Powers()
+    longer = Windows(width, max(18, width - 15), words=False)
     texts = texts_of(docs)
     placed = texts.join(written(lone_anchors(texts, windows), "lone-anchors"), "doc_id", "left")
 
@@ -126,6 +142,19 @@ def remove_copied_bytes(docs: DataFrame, width: int = 50, shard_bytes: int = 4 <
         F.collect_list(F.when(F.col("open"), F.col("stretch"))).alias("open"))
     placed = placed.join(written(firsts, "first-stretches"), "doc_id", "left")
 
+    def undecided(data: np.ndarray, opened: np.ndarray) -> np.ndarray:
+        """Windows in stretches that the document is the first to hold as a whole, but maybe not window by window."""
+        hashes, anchors = windows.hashes(data, powers)
+        starts, names = stretches(hashes, anchors, width)
+        return np.repeat(np.isin(names, opened.view(np.uint64)), np.diff(np.append(starts, len(hashes))))
+
+    alone = lone_anchors(placed.where("size(open) > 0"), longer, undecided, ("open",)).withColumnRenamed("lone", "alone")
+    placed = placed.join(written(alone, "lone-longer-anchors"), "doc_id", "left")
+
+    def contested(data: np.ndarray, unsure: np.ndarray, alone: np.ndarray | None) -> np.ndarray:
+        """The undecided windows with a longer anchor that another document holds as well."""
+        return unsure & shared(*longer.hashes(data, powers), alone) if unsure.any() else unsure
+
     def strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces, owners, size = [], [], 0
 
@@ -135,37 +164,32 @@ def remove_copied_bytes(docs: DataFrame, width: int = 50, shard_bytes: int = 4 <
 
         for batch in batches:
             for i, data in enumerate(utf8_rows(batch["text"])):
-                own = batch["open"][i]
-                if not own.is_valid or not len(own.values):
-                    continue
-                hashes, anchors = windows.hashes(data, powers)
-                starts, names = stretches(hashes, anchors, width)
-                ends = np.append(starts[1:], len(hashes)) + width - 1
-                for k in np.flatnonzero(np.isin(names, own.values.to_numpy().view(np.uint64))):
-                    pieces.append(data[starts[k]:ends[k]].copy())
+                opened, alone = values(batch, i, "open", "alone")
+                for start, end in pieces_of(contested(data, undecided(data, opened), alone), width):
+                    pieces.append(data[start:end].copy())
                     owners.append(batch["doc_id"][i].as_py())
-                    size += len(pieces[-1])
+                    size += end - start
                     if size >= shard_bytes:
                         yield sorted_out()
                         pieces, owners, size = [], [], 0
         if pieces:
             yield sorted_out()
 
-    first = placed.mapInArrow(strings, "doc_id long, window long").groupBy("window").agg(F.min("doc_id").alias("doc_id"))
+    first = placed.where("size(open) > 0").mapInArrow(strings, "doc_id long, window long").groupBy("window").agg(F.min("doc_id").alias("doc_id"))
     placed = placed.join(first.groupBy("doc_id").agg(F.collect_list("window").alias("first")), "doc_id", "left")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
             for i, data in enumerate(utf8_rows(batch["text"])):
-                lone, settled, opened, first = (
-                    None if not (x := batch[c][i]).is_valid else x.values.to_numpy() for c in ("lone", "settled", "open", "first"))
+                lone, settled, opened, alone, first = values(batch, i, "lone", "settled", "open", "alone", "first")
                 hashes, anchors = windows.hashes(data, powers)
                 starts, names = stretches(hashes, anchors, width)
                 known = [np.zeros(0, np.uint64) if x is None else x.view(np.uint64) for x in (settled, opened, first)]
                 lengths = np.diff(np.append(starts, len(hashes)))
-                new = np.repeat(np.isin(names, known[0]), lengths)
                 unsure = np.repeat(np.isin(names, known[1]), lengths)
+                new = unsure | np.repeat(np.isin(names, known[0]), lengths)
+                unsure = contested(data, unsure, alone)
                 new[unsure] = np.isin(hashes[unsure], known[2])
                 copied = shared(hashes, anchors, lone) & ~new
                 covered = np.zeros(len(data) + 1, np.int64)

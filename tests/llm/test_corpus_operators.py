@@ -20,8 +20,9 @@ from sessionscope.llm.packing import Search, pack, token_pieces
 from sessionscope.llm.quality import fit_quality, score_quality
 from sessionscope.llm.recurrent_lm import language_scores
 from sessionscope.llm.relative_parsing import remove_copies
+from sessionscope.llm.repeats import Windows, lone_anchors, shared
 from sessionscope.llm.suffix_dedup import remove_copied_bytes, suffix_order
-from sessionscope.llm.texts import written
+from sessionscope.llm.texts import Powers, written
 from sessionscope.llm.toxicity import automaton_of, fit_lexicon, folded, score_toxicity, total
 from sessionscope.llm.warc import read_archives, write_archives
 
@@ -88,6 +89,20 @@ def test_bytes_of_earlier_documents_go(docs, nothing):
     assert remove_copied_bytes(nothing).count() == 0
 
 
+def test_longer_anchors_rule_out_short_common_phrases(spark):
+    phrase = "as was said last time"
+    texts = [f"{prose(40 + i, 30)} {phrase} {prose(60 + i, 30)}" for i in range(6)]
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+
+    def left(windows, **among):
+        lone, powers = {r.doc_id: np.array(r.lone) for r in lone_anchors(frame, windows, **among).collect()}, Powers()
+        return [shared(*windows.hashes(np.frombuffer(text.encode(), np.uint8), powers), lone.get(i)) for i, text in enumerate(texts)]
+
+    assert any(x.any() for x in left(Windows(50, 18, words=False)))
+    whole = lambda data: np.ones(max(0, len(data) - 49), bool)
+    assert not any(x.any() for x in left(Windows(50, 35, words=False), among=whole))
+
+
 def test_suffixes_are_in_order():
     for seed in range(20):
         text = np.append(np.random.default_rng(seed).integers(1, 2 + seed % 4, 200), 0).astype(np.int16)
