@@ -31,8 +31,16 @@ LINE_SCHEMA = T.StructType([
 ])
 
 
-def landing_stream(spark: SparkSession, landing_path: str, max_files_per_trigger: int = 1) -> DataFrame:
-    """Transcript lines as a stream over the landing folder, oldest files first."""
+#: Files that a micro-batch takes for each core, so that all cores have work and its size stays bounded.
+FILES_PER_CORE = 4
+
+
+def landing_stream(spark: SparkSession, landing_path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Transcript lines as a stream over the landing folder, oldest files first.
+
+    A micro-batch takes ``max_files_per_trigger`` files, by default some for every core of the session.
+    """
+    max_files_per_trigger = max_files_per_trigger or FILES_PER_CORE * spark.sparkContext.defaultParallelism
     return (spark.readStream.schema(LINE_SCHEMA)
             .option("maxFilesPerTrigger", max_files_per_trigger)
             .option("latestFirst", "false")
@@ -44,7 +52,7 @@ def _write_batch(frame: DataFrame, path: str, batch_id: int) -> None:
 
 
 def run_ingest(spark: SparkSession, landing_path: str, events_path: str, quarantine_path: str,
-               checkpoint_path: str, max_files_per_trigger: int = 1) -> None:
+               checkpoint_path: str, max_files_per_trigger: int | None = None) -> None:
     """Ingest every file now in the landing folder (in as many micro-batches as needed)
     and stop. Calling it again later picks up only files that landed since."""
     def per_batch(batch: DataFrame, batch_id: int) -> None:
@@ -100,7 +108,7 @@ def session_metric_updates(lines: DataFrame, by: tuple[str, ...] = ("session_id"
 
 
 def run_session_metrics(spark: SparkSession, landing_path: str, updates_path: str, checkpoint_path: str,
-                        max_files_per_trigger: int = 1) -> None:
+                        max_files_per_trigger: int | None = None) -> None:
     """Fold every file now in the landing folder into the per-session state and stop.
 
     Each micro-batch writes the sessions it changed, tagged with the batch id.

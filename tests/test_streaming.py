@@ -54,3 +54,15 @@ def test_streaming_metrics_match_batch(spark):
         g = got[sid]
         assert (g.events, g.tool_calls, g.errors, g.output_tokens, g.started_at, g.ended_at) == \
             (w.events, w.tool_calls, w.errors, w.output_tokens, w.started_at, w.ended_at)
+
+
+def test_a_micro_batch_takes_files_for_all_cores(spark):
+    base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    one, two = batches(spark)
+    for _ in range(4):
+        one.unionByName(two).coalesce(1).write.mode("append").parquet(f"{base}/landing")
+    ingest.run_ingest(spark, f"{base}/landing", f"{base}/events", f"{base}/quarantine", f"{base}/ck")
+    ingest.run_session_metrics(spark, f"{base}/landing", f"{base}/updates", f"{base}/ck-metrics")
+    assert spark.read.parquet(f"{base}/events").select("batch").distinct().count() == 1
+    assert spark.read.parquet(f"{base}/updates").select("updated_in").distinct().count() == 1
+    assert {r.session_id: r.events for r in ingest.current_session_metrics(spark, f"{base}/updates").collect()} == {"a": 12, "b": 4}
