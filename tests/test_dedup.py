@@ -81,6 +81,14 @@ def test_approx_pairs_have_no_false_pairs_and_find_close_ones(spark):
     assert len(found) >= 0.95 * len(truth)
 
 
+def test_approx_pairs_never_broadcast_a_side(spark, capsys, tmp_path):
+    left = spark.createDataFrame([("a", unit(0.1))], "session_id string, embedding array<double>")
+    right = spark.createDataFrame([(1, unit(0.2))], "number long, embedding array<double>")
+    right.write.parquet(f"{tmp_path}/issues")  # a file's size is known, and small
+    dd.approx_pairs(left, "session_id", spark.read.parquet(f"{tmp_path}/issues"), "number").explain()
+    assert "Broadcast" not in capsys.readouterr().out
+
+
 def test_named_clusters_carry_three_members(spark, monkeypatch):
     groups = spark.createDataFrame([(0, 5, list("abcde"))], "cluster_id int, frequency long, session_ids array<string>")
     names = spark.createDataFrame([("r1", 0, "Slow build", "Made up for the test"), ("r2", 0, "Late build", "Made up for the test")],
