@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sessionscope.operators.blocks import explode_blocks
-from sessionscope.sources.transcripts import parse_lines
+from sessionscope.sources.transcripts import parse_heads, parse_lines
 
 LINE_SCHEMA = T.StructType([
     T.StructField("line_id", T.LongType()), T.StructField("org", T.StringType()),
@@ -56,7 +56,7 @@ def run_ingest(spark: SparkSession, landing_path: str, events_path: str, quarant
     """Ingest every file now in the landing folder (in as many micro-batches as needed)
     and stop. Calling it again later picks up only files that landed since."""
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        parsed = parse_lines(batch).persist()
+        parsed = parse_heads(batch).drop("v").persist()  # only what is written below
         try:
             _write_batch(parsed.where(F.col("is_event")).select(
                 "line_id", "org", "dev", "proj", "session_id", "event_type", "ts", "is_meta", "stop_reason"),

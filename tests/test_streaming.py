@@ -66,3 +66,17 @@ def test_a_micro_batch_takes_files_for_all_cores(spark):
     assert spark.read.parquet(f"{base}/events").select("batch").distinct().count() == 1
     assert spark.read.parquet(f"{base}/updates").select("updated_in").distinct().count() == 1
     assert {r.session_id: r.events for r in ingest.current_session_metrics(spark, f"{base}/updates").collect()} == {"a": 12, "b": 4}
+
+
+def test_ingest_does_not_parse_the_content(spark, monkeypatch):
+    """The event table has no content, so a micro-batch reads and keeps only the heads of its lines."""
+    base, plans, write = tempfile.mkdtemp(prefix="run-", dir="/tmp"), [], ingest._write_batch
+    batches(spark)[0].write.parquet(f"{base}/landing")
+
+    def noted(frame, path, batch_id):
+        plans.append(frame._jdf.queryExecution().toString())
+        write(frame, path, batch_id)
+
+    monkeypatch.setattr(ingest, "_write_batch", noted)
+    ingest.run_ingest(spark, f"{base}/landing", f"{base}/events", f"{base}/quarantine", f"{base}/checkpoint")
+    assert plans and not any("blocks_raw" in plan for plan in plans)
