@@ -5,7 +5,9 @@ from __future__ import annotations
 
 import pytest
 from lake_builders import lines_frame, ts
+from pyspark.sql import functions as F
 
+from sessionscope.operators import sequences as seq
 from sessionscope.operators import sessions as ops
 from sessionscope.operators import turns as tr
 from sessionscope.sources.transcripts import events
@@ -58,3 +60,17 @@ def test_session_totals_agree_with_the_profile(spark):
     cols = ["session_id", "org", "dev", "proj", "started_at", "peak_input_tokens", "output_tokens",
             "total_tokens", "errors"]
     assert rows(ops.session_totals(ev).select(cols)) == rows(ops.session_profile(ev).select(cols))
+
+
+def test_ranges_are_cut_from_rows_computed_once(spark):
+    """Finding the bounds of the ranges doesn't compute the given rows a second time."""
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    rows = spark.range(1000).select(F.lit("s").alias("session_id"), F.col("id").alias("ord")).mapInArrow(counted, "session_id string, ord long")
+    chunked = seq.range_chunks(rows, "session_id", "ord", 4, shared=True)
+    assert chunked.count() == 1000 and seen.value == 1000
