@@ -166,7 +166,7 @@ def regions_of(docs: DataFrame, words: int, percent: int, large: int = 1000, dea
     """(node, root) of all documents tied to another by an equal part; linked ones have the same root.
 
     Linked sets agree on a part in every deal, unrelated ones seldom in two. So regions of more than
-    ``large`` members are divided by further deals, up to ``deals`` in all.
+    ``large`` members are divided by further deals, up to ``deals`` in all, as long as they lose members.
     """
     def part_rows(batches: Iterator[pa.RecordBatch], deal: int) -> Iterator[pa.RecordBatch]:
         of = Shingles(words)
@@ -177,12 +177,19 @@ def regions_of(docs: DataFrame, words: int, percent: int, large: int = 1000, dea
                                               pa.array(np.repeat(batch["doc_id"].to_numpy(), sizes))], ["root", "part", "node"])
 
     same = Window.partitionBy("root", "part").orderBy("node")
-    left, settled = docs.select(F.lit(0).cast("long").alias("root"), "doc_id", "text"), []
+    left, settled, whole = docs.select(F.lit(0).cast("long").alias("root"), "doc_id", "text"), [], None
     for deal in range(deals):
         rows = left.mapInArrow(partial(part_rows, deal=deal), "root long, part long, node long")
-        ties = rows.select("node", F.lag("node").over(same).alias("before")).where("before is not null and before != node")
-        found = written(connected_components(ties.select(F.col("node").alias("a"), F.col("before").alias("b")).distinct()), "regions")
-        many = found.groupBy("root").count().where(F.col("count") > large).select("root")
+        # A group of near copies shares many parts, so a tie for each would be many for every member. Members are
+        # tied to the first one of a part, and all first ones that a member meets to the least of them.
+        ties = rows.select("node", F.first("node").over(same).alias("first")).distinct()
+        ties = ties.select("node", "first", F.min("first").over(Window.partitionBy("node")).alias("b"))
+        ties = ties.select(F.explode(F.array("node", "first")).alias("a"), "b").where("a != b").distinct()
+        found = written(connected_components(ties), "regions")
+        many = found.groupBy("root").count().where(F.col("count") > large)
+        if whole is not None:
+            many = many.join(whole, ["root", "count"], "left_anti")
+        many = whole = written(many, "large-regions")
         if deal == deals - 1 or many.isEmpty():
             settled.append(found)
             break

@@ -12,7 +12,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from sessionscope.llm import recurrent_lm
+from sessionscope.llm import jaccard_join, recurrent_lm
 from sessionscope.llm.decontamination import find_leaks, without_leaks
 from sessionscope.llm.fingerprints import fingerprint_edits
 from sessionscope.llm.jaccard_join import near_duplicates, parts, regions_of
@@ -152,6 +152,22 @@ def test_large_regions_are_divided_and_keep_links(spark):
         assert all(root[i] == root[i - i % 10] for i in texts)
 
 
+def test_near_copies_have_few_ties_and_one_more_deal(spark, monkeypatch):
+    """Ties of a group that no deal divides grow with its members, not with the parts they share; texts made up for the test."""
+    base, ties = prose(31, 400).split(), []
+    texts = [" ".join([*base[:3 * i], f"new{i}", *base[3 * i:]]) for i in range(120)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+
+    def counted(edges):
+        ties.append(edges.count())
+        return connected_components(edges)
+
+    connected_components = jaccard_join.connected_components
+    monkeypatch.setattr(jaccard_join, "connected_components", counted)
+    assert {r.root for r in regions_of(docs, 3, 90, large=50).collect()} == {0}
+    assert len(ties) == 2 and max(ties) < 1.5 * len(texts)
+
+
 def test_questions_are_found_with_other_values(spark, nothing):
     question = "the red train leaves Paris at 7 and runs 90 km before it stops in Paris for 7 hours"
     other = question.replace("Paris", "Rome").replace("7", "4").replace("90", "55")
