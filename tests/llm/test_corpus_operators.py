@@ -12,7 +12,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from sessionscope.llm import jaccard_join, recurrent_lm
+from sessionscope.llm import decontamination, jaccard_join, recurrent_lm
 from sessionscope.llm.decontamination import find_leaks, without_leaks
 from sessionscope.llm.fingerprints import fingerprint_edits
 from sessionscope.llm.jaccard_join import near_duplicates, parts, regions_of
@@ -202,6 +202,26 @@ def test_short_questions_are_found_inside_sentences(spark):
     assert {r.doc_id: r.exact for r in find_leaks(docs, benchmark).collect()} == {0: True, 1: True, 2: True, 3: False, 6: True}
 
 
+def test_many_questions_never_carry_whole_documents(spark, monkeypatch):
+    """More windows than are looked up at once, equal questions, and long documents; all made up for the test."""
+    questions = {i: prose(20 + i // 2, 20) for i in range(6)}
+    docs = spark.createDataFrame([(i, f"{prose(40 + i, 900)} {questions[i]} {prose(50 + i, 900)}") for i in questions], "doc_id long, text string")
+    benchmark = spark.createDataFrame(list(questions.items()), "item_id long, text string")
+    met = []
+
+    def kept(*given):
+        met.append(known_windows(*given))
+        return met[-1]
+
+    known_windows = decontamination.known_windows
+    monkeypatch.setattr(decontamination, "known_windows", kept)
+    monkeypatch.setattr(decontamination, "BROADCAST_WINDOWS", 10)
+    found = {(r.doc_id, r.item_id, r.share) for r in find_leaks(docs, benchmark).collect()}
+    assert found == {(i, k, 1.0) for i in questions for k in (i - i % 2, i - i % 2 + 1)}
+    sizes = [len(r.around) for r in met[0].collect()]
+    assert len(sizes) == 6 * 13 and max(sizes) <= 20
+
+
 def test_labels_are_learned(spark, nothing):
     rows = [(i, prose(i, 60) + (" !!! ### " * 9 if i % 3 == 0 else " ") + ("grobnik" if i % 4 == 0 else "")) for i in range(240)]
     docs = spark.createDataFrame([*rows, (900, None)], "doc_id long, text string")
