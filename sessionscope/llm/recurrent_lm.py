@@ -24,10 +24,6 @@ from sessionscope.llm.texts import Powers, fold_of, texts_of, utf8_rows, word_ha
 END, OTHER = 0, 1
 
 
-def sigmoid(x: np.ndarray) -> np.ndarray:
-    return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
-
-
 @dataclass
 class Network:
     """Weights: inputs per symbol, recurrent matrix, classes and words of each class."""
@@ -49,47 +45,71 @@ class Network:
         ends = np.cumsum([p.size for p in self.parts.values()])[:-1]
         return Network({k: x.reshape(p.shape).astype(np.float32) for (k, p), x in zip(self.parts.items(), np.split(flat, ends))})
 
-    def step(self, symbols: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, tuple]:
-        n = state.shape[1]
-        given, looped = self.parts["input"][symbols], state @ self.parts["loop"]
-        gates = sigmoid(given[:, :2 * n] + looped[:, :2 * n])
-        reset, update = gates[:, :n], gates[:, n:]
-        fresh = np.tanh(given[:, 2 * n:] + reset * looped[:, 2 * n:])
-        return fresh + update * (state - fresh), (symbols, state, reset, update, fresh, looped[:, 2 * n:])
+    def run(self, symbols: np.ndarray, keep: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, tuple]:
+        """States after each step of a window (step, unit, lane), and what their gradients need.
+
+        ``keep`` is 0 where a document begins, which forgets the state, else 1.
+        """
+        n = len(state)
+        halves = np.repeat(np.float32([0.5, 1]), [2 * n, n])[:, None]  # a gate is (1 + tanh(x / 2)) / 2
+        given = np.multiply(self.parts["input"][symbols].transpose(0, 2, 1), halves, order="C")  # lanes side by side
+        loop = np.multiply(self.parts["loop"].T, halves, order="C")
+        old, states = np.empty((2, len(given), n, given.shape[2]), np.float32)
+        looped = np.empty_like(given)
+        for t, (gates, fresh) in enumerate(zip(given[:, :2 * n], given[:, 2 * n:])):
+            np.multiply(state, keep[t], out=old[t])
+            np.matmul(loop, old[t], out=looped[t])
+            gates += looped[t, :2 * n]
+            np.tanh(gates, out=gates)
+            gates *= np.float32(0.5)
+            gates += np.float32(0.5)
+            fresh += gates[:n] * looped[t, 2 * n:]
+            np.tanh(fresh, out=fresh)
+            state = np.subtract(old[t], fresh, out=states[t])
+            state *= gates[n:]
+            state += fresh
+        return states, (old, given[:, :n], given[:, n:2 * n], given[:, 2 * n:], looped[:, 2 * n:])
 
     def outputs(self, states: np.ndarray, targets: np.ndarray, learn: dict[str, np.ndarray] | None = None):
-        """Natural log probability of each target; with ``learn``, also adds gradients and returns those of the states."""
-        side = len(self.parts["class_bias"])
-        classes, words = targets // side, targets % side
-        back = np.zeros_like(states) if learn is not None else None
-
-        def chosen(scores: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray | None]:
-            scores -= scores.max(1, keepdims=True)
-            rows, picked = np.arange(len(at)), scores[np.arange(len(at)), at]
+        """Natural log probability of each target after its state, a column of ``states``.
+
+        With ``learn``, also adds gradients and returns those of the states.
+        """
+        side, columns = len(self.parts["class_bias"]), np.arange(len(targets))
+        order = np.argsort(targets // side, kind="stable")
+        classes, words = np.divmod(targets[order], side)
+        states = np.ascontiguousarray(states[:, order])
+        edges = np.searchsorted(classes, np.arange(side + 1))
+        groups = [(c, slice(edges[c], edges[c + 1])) for c in np.flatnonzero(np.diff(edges)).tolist()]
+
+        def chosen(scores: np.ndarray, at: np.ndarray) -> np.ndarray:
+            """Log probabilities; with ``learn``, the scores become their slopes."""
+            scores -= scores.max(0)
+            picked = scores[at, columns]
             np.exp(scores, out=scores)
-            total = scores.sum(1)
-            if learn is None:
-                return picked - np.log(total), None
-            scores /= -total[:, None]
-            scores[rows, at] += 1
-            return picked - np.log(total), scores
-
-        logs, slope = chosen(states @ self.parts["class"] + self.parts["class_bias"], classes)
-        if learn is not None:
-            learn["class"] += states.T @ slope
-            learn["class_bias"] += slope.sum(0)
-            back += slope @ self.parts["class"].T
-        order = np.argsort(classes, kind="stable")
-        edges = np.searchsorted(classes[order], np.arange(side + 1))
-        for c in np.flatnonzero(np.diff(edges)):
-            rows = order[edges[c]:edges[c + 1]]
-            own, slope = chosen(states[rows] @ self.parts["word"][c] + self.parts["word_bias"][c], words[rows])
-            logs[rows] += own
+            total = scores.sum(0)
             if learn is not None:
-                learn["word"][c] += states[rows].T @ slope
-                learn["word_bias"][c] += slope.sum(0)
-                back[rows] += slope @ self.parts["word"][c].T
-        return logs if learn is None else (logs, back)
+                scores *= -1 / total
+                scores[at, columns] += 1
+            return picked - np.log(total)
+
+        by_class = self.parts["class"].T @ states + self.parts["class_bias"][:, None]
+        by_word = np.ascontiguousarray(self.parts["word_bias"][classes].T)
+        for c, own in groups:
+            by_word[:, own] += self.parts["word"][c].T @ states[:, own]
+        logs = np.empty(len(targets), np.float32)
+        logs[order] = chosen(by_class, classes) + chosen(by_word, words)
+        if learn is None:
+            return logs
+        learn["class"] += states @ by_class.T
+        learn["class_bias"] += by_class.sum(1)
+        slopes, back = self.parts["class"] @ by_class, np.empty_like(states)
+        for c, own in groups:
+            learn["word"][c] += states[:, own] @ by_word[:, own].T
+            slopes[:, own] += self.parts["word"][c] @ by_word[:, own]
+        learn["word_bias"][[c for c, _ in groups]] += np.add.reduceat(by_word, [own.start for _, own in groups], axis=1).T
+        back[:, order] = slopes
+        return logs, back
 
 
 def in_lanes(documents: list[np.ndarray], count: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -114,68 +134,74 @@ def in_lanes(documents: list[np.ndarray], count: int) -> tuple[np.ndarray, np.nd
     return targets, owner, first
 
 
-def score(network: Network, documents: list[np.ndarray], lanes: int = 512, window: int = 64) -> np.ndarray:
-    """Natural log probability of each document; the state is carried across windows to its end."""
+def windows(documents: list[np.ndarray], lanes: int, window: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """Cut the lanes still in use into windows: (given symbols, targets, which document or -1, 0 where one begins)."""
     targets, owner, first = in_lanes(documents, max(1, min(lanes, len(documents))))
-    state = np.zeros((targets.shape[1], network.parts["loop"].shape[0]), np.float32)
-    result, last = np.zeros(len(documents)), np.zeros(targets.shape[1], np.int32)
+    given = np.where(first, END, np.concatenate([np.zeros_like(targets[:1]), targets[:-1]]))
     for start in range(0, len(targets), window):
-        live = int((owner[start] >= 0).sum())
-        targets, owner, first, state, last = targets[:, :live], owner[:, :live], first[:, :live], state[:live], last[:live]
-        states = []
-        for t in range(start, min(start + window, len(targets))):
-            state = np.where(first[t][:, None], np.float32(0), state)
-            state, _ = network.step(np.where(first[t], END, last), state)
-            states.append(state)
-            last = targets[t]
-        held = owner[start:start + window].ravel()
-        real = held >= 0
-        logs = network.outputs(np.concatenate(states)[real], targets[start:start + window].ravel()[real])
-        result += np.bincount(held[real], logs, len(documents))
+        part = slice(start, start + window), slice(int((owner[start] >= 0).sum()))
+        yield given[part], targets[part], owner[part], np.float32(~first[part])[:, None]
+
+
+def score(network: Network, documents: list[np.ndarray], lanes: int = 512, window: int = 64) -> np.ndarray:
+    """Natural log probability of each document; the state is carried across windows to its end."""
+    size = len(network.parts["loop"])
+    state, result = np.zeros((size, min(lanes, len(documents))), np.float32), np.zeros(len(documents))
+    for given, targets, owner, keep in windows(documents, lanes, window):
+        states, _ = network.run(given, keep, state[:, :given.shape[1]])
+        state, real = states[-1], owner >= 0
+        logs = network.outputs(states.transpose(1, 0, 2)[:, real], targets[real])
+        result += np.bincount(owner[real], logs, len(documents))
     return result
 
 
 def train(network: Network, documents: list[np.ndarray], lanes: int = 64, window: int = 16, rate: float = 0.1) -> Network:
     """One pass of truncated backpropagation over documents, with step sizes adapted per weight."""
-    targets, owner, first = in_lanes(documents, max(1, min(lanes, len(documents))))
     parts = {k: p.copy() for k, p in network.parts.items()}
     network, seen = Network(parts), {k: np.full(p.shape, 1e-3, np.float32) for k, p in parts.items()}
-    size = parts["loop"].shape[0]
-    state, last = np.zeros((targets.shape[1], size), np.float32), np.zeros(targets.shape[1], np.int32)
-    for start in range(0, len(targets), window):
-        live = int((owner[start] >= 0).sum())
-        targets, owner, first, state, last = targets[:, :live], owner[:, :live], first[:, :live], state[:live], last[:live]
-        learn, states, kept = {k: np.zeros_like(p) for k, p in parts.items() if k != "input"}, [], []
-        span = range(start, min(start + window, len(targets)))
-        for t in span:
-            state = np.where(first[t][:, None], np.float32(0), state)
-            state, facts = network.step(np.where(first[t], END, last), state)
-            states.append(state)
-            kept.append(facts)
-            last = targets[t]
-        real = (owner[start:start + window] >= 0).ravel()
-        back = np.zeros((len(real), size), np.float32)
-        _, back[real] = network.outputs(np.concatenate(states)[real], targets[start:start + window].ravel()[real], learn)
-        back, later, to_input = back.reshape(len(kept), -1, size), np.zeros_like(state), []
-        for t, (symbols, old, reset, update, fresh, looped) in reversed(list(enumerate(kept))):
-            g = back[t] + later
-            to_fresh = g * (1 - update) * (1 - fresh * fresh)
-            to_gates = np.concatenate([to_fresh * looped * reset * (1 - reset), g * (old - fresh) * update * (1 - update)], 1)
-            through = np.concatenate([to_gates, to_fresh * reset], 1)
-            to_input.append(np.concatenate([to_gates, to_fresh], 1))
-            learn["loop"] += old.T @ through
-            later = np.where(first[start + t][:, None], np.float32(0), g * update + through @ parts["loop"].T)
-        met, place = np.unique(np.concatenate([facts[0] for facts in reversed(kept)]), return_inverse=True)
-        learn["input"] = np.zeros((len(met), 3 * size), np.float32)
-        np.add.at(learn["input"], place, np.concatenate(to_input))
+    size = len(parts["loop"])
+    state = np.zeros((size, min(lanes, len(documents))), np.float32)
+    for given, targets, owner, keep in windows(documents, lanes, window):
+        real = owner >= 0
+        learn, met, state = slopes(network, given, targets, real, keep, state[:, :given.shape[1]])
         for k, slope in learn.items():
             at = met if k == "input" else slice(None)  # inputs of other symbols stay as they are
-            slope /= max(1, real.sum()) ** 0.5
+            slope /= np.float32(max(1, real.sum()) ** 0.5)
             seen[k][at] += slope * slope
             parts[k][at] += np.float32(rate) * slope / np.sqrt(seen[k][at])
     return network
 
 
+def slopes(network: Network, symbols: np.ndarray, targets: np.ndarray, real: np.ndarray, keep: np.ndarray,
+           state: np.ndarray) -> tuple[dict[str, np.ndarray], np.ndarray, np.ndarray]:
+    """Gradients over a window, those of the inputs for the symbols met only; these symbols; the last state."""
+    learn = {k: np.zeros_like(p) for k, p in network.parts.items() if k != "input"}
+    states, (old, reset, update, fresh, looped) = network.run(symbols, keep, state)
+    back = np.zeros((len(state), *real.shape), np.float32)
+    _, back[:, real] = network.outputs(states.transpose(1, 0, 2)[:, real], targets[real], learn)
+    back = np.ascontiguousarray(back.transpose(1, 0, 2))
+    steps, n, lanes = back.shape
+    by_fresh = (1 - update) * (1 - fresh * fresh)
+    by_reset, by_update = looped * reset * (1 - reset), (old - fresh) * update * (1 - update)
+    to_fresh, through = np.empty_like(back), np.empty((steps, 3 * n, lanes), np.float32)
+    later = np.zeros_like(back[0])
+    for t in reversed(range(steps)):
+        later += back[t]
+        np.multiply(later, by_fresh[t], out=to_fresh[t])
+        np.multiply(to_fresh[t], by_reset[t], out=through[t, :n])
+        np.multiply(later, by_update[t], out=through[t, n:2 * n])
+        np.multiply(to_fresh[t], reset[t], out=through[t, 2 * n:])
+        later *= update[t]
+        later += network.parts["loop"] @ through[t]
+        later *= keep[t]
+    learn["loop"] = (old @ through.transpose(0, 2, 1)).sum(0)
+    through[:, 2 * n:] = to_fresh
+    order = np.argsort(symbols, axis=None, kind="stable")
+    met, starts = np.unique(symbols.ravel()[order], return_index=True)
+    learn["input"] = np.add.reduceat(through.transpose(0, 2, 1).reshape(-1, 3 * n)[order], starts)
+    return learn, met, states[-1]
+
+
 class Vocabulary:
     """Words by 64-bit hash: ``known`` are sorted hashes, ``symbols`` their numbers in the model."""
 
@@ -192,11 +218,9 @@ class Vocabulary:
         at = np.minimum(np.searchsorted(self.known, hashes), len(self.known) - 1)
         return np.where(self.known[at] == hashes, at, -1)
 
-    def encode(self, hashes: np.ndarray) -> np.ndarray:
-        """Symbols of a text, with the end."""
-        at = self.places(hashes)
-        symbols = np.where(at >= 0, self.symbols[at], OTHER) if len(self.known) else np.full(len(at), OTHER)
-        return np.append(symbols, END).astype(np.int32)
+    def encode(self, places: np.ndarray) -> np.ndarray:
+        """Symbols of a text by the places of its words, with the end."""
+        return np.append(np.append(self.symbols, np.int32(OTHER))[places], np.int32(END))
 
 
 def words_of(batch: pa.RecordBatch, powers: Powers) -> list[np.ndarray]:
@@ -217,14 +241,42 @@ def frequent_words(docs: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray]:
     return np.array([r.word for r in top], np.int64).view(np.uint64), np.array([r.n for r in top], np.int64)
 
 
+def looked_up(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """Each document as the places of its words in the vocabulary, with its other words and how often each occurs."""
+    powers = Powers()
+
+    def coded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            words = words_of(batch, powers)
+            places = [vocabulary.places(x).astype(np.int32) for x in words]
+            rare = [np.unique(x[at < 0], return_counts=True) for x, at in zip(words, places)]
+            columns = (listed(places, np.int32), listed([w.view(np.int64) for w, _ in rare], np.int64), listed([n for _, n in rare], np.int32))
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["held_out"], *columns], ["doc_id", "held_out", "places", "rare", "times"])
+
+    return written(docs.mapInArrow(coded, "doc_id long, held_out boolean, places array<int>, rare array<long>, times array<int>"), "word-places")
+
+
+def listed(rows: list[np.ndarray], kind: type) -> pa.ListArray:
+    """Arrays as the rows of a list column."""
+    ends = np.cumsum([0, *map(len, rows)], dtype=np.int32)
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([*rows, np.zeros(0, kind)]).astype(kind)))
+
+
+def rows_of(column: pa.ListArray) -> list[np.ndarray]:
+    """The rows of a list column as arrays."""
+    bounds = np.asarray(column.offsets)
+    values = column.values.to_numpy()
+    return [values[a:b] for a, b in zip(bounds[:-1], bounds[1:])]
+
+
 def train_network(docs: DataFrame, vocabulary: Vocabulary, side: int, state: int, rounds: int) -> Network:
     """Train in every task and average the copies after each round; each document is in one round."""
-    network, powers = Network.new(side, state), Powers()
+    network = Network.new(side, state)
     for turn in range(rounds):
         def copies(batches: Iterator[pa.RecordBatch], start: Network = network) -> Iterator[pa.RecordBatch]:
             own, tokens = start, 0
             for batch in batches:
-                documents = [vocabulary.encode(x) for x in words_of(batch, powers)]
+                documents = [vocabulary.encode(x) for x in rows_of(batch["places"])]
                 if documents:
                     own, tokens = train(own, documents), tokens + sum(map(len, documents))
             if tokens:
@@ -253,23 +305,21 @@ def language_scores(docs: DataFrame, folds: int = 10, side: int = 40, state: int
     learning = docs.where("not held_out").select("doc_id", "text")
     words, times = frequent_words(learning, listed)
     vocabulary, counts, ends = Vocabulary(words, side), times[np.argsort(words)].astype(float), learning.count()
-    network = train_network(learning, vocabulary, side, state, rounds)
-    powers = Powers()
+    coded = looked_up(docs, vocabulary)
+    network = train_network(coded.where("not held_out").select("doc_id", "places"), vocabulary, side, state, rounds)
 
     def others(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Words outside the list, once per document."""
         for batch in batches:
-            found = [np.unique(x[vocabulary.places(x) < 0], return_counts=True) for x in words_of(batch, powers)]
-            sizes = [len(w) for w, _ in found]
-            if sum(sizes):
+            sizes = np.diff(batch["rare"].offsets)
+            if sizes.sum():
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.repeat(batch["doc_id"].to_numpy(), sizes)),
                      pa.array(np.repeat(batch["held_out"].to_numpy(zero_copy_only=False), sizes)),
-                     pa.array(np.concatenate([w for w, _ in found]).view(np.int64)),
-                     pa.array(np.concatenate([n for _, n in found]).astype(np.int32))], ["doc_id", "held_out", "word", "n"])
+                     batch["rare"].flatten(), batch["times"].flatten()], ["doc_id", "held_out", "word", "n"])
 
     same = Window.partitionBy("word")
-    rare = docs.mapInArrow(others, "doc_id long, held_out boolean, word long, n int").select(
+    rare = coded.select("doc_id", "held_out", "rare", "times").mapInArrow(others, "doc_id long, held_out boolean, word long, n int").select(
         "doc_id", "n", F.coalesce(F.sum(F.when(~F.col("held_out"), F.col("n"))).over(same), F.lit(0)).alias("count"),
         (1 / F.count("*").over(same)).alias("part"))
     rare = written(rare.groupBy("doc_id").agg(
@@ -280,12 +330,11 @@ def language_scores(docs: DataFrame, folds: int = 10, side: int = 40, state: int
         logs = np.log10(counts + 0.1)
         outside = vocabulary.symbols == OTHER
         for batch in batches:
-            words = words_of(batch, powers)
+            words = rows_of(batch["places"])
             if not words:
                 continue
             whole, known, left, other = (np.zeros(len(words)) for _ in range(4))
-            for i, x in enumerate(words):
-                at = vocabulary.places(x)
+            for i, at in enumerate(words):
                 at, other[i] = at[at >= 0], (at < 0).sum()
                 whole[i], known[i] = logs[at].sum() + np.log10(ends + 0.1), (counts[at] > 0).sum() + (ends > 0)
                 left[i] = logs[at[outside[at]]].sum()
@@ -296,7 +345,7 @@ def language_scores(docs: DataFrame, folds: int = 10, side: int = 40, state: int
                 [batch["doc_id"], batch["held_out"], pa.array(lengths, pa.int64()), pa.array(known.astype(np.int64)), *map(pa.array, (whole, left, other, network_logs))],
                 ["doc_id", "held_out", "n_tokens", "known", "whole", "left", "other", "network"])
 
-    lines = written(docs.mapInArrow(scored, "doc_id long, held_out boolean, n_tokens long, known long, whole double, left double, other double, network double"), "network-scores")
+    lines = written(coded.select("doc_id", "held_out", "places").mapInArrow(scored, "doc_id long, held_out boolean, n_tokens long, known long, whole double, left double, other double, network double"), "network-scores")
     total = lines.where("not held_out").agg(F.coalesce(F.sum("n_tokens"), F.lit(0))).first()[0]
     kinds = (rare.agg(F.sum("kinds")).first()[0] or 0) + int((counts > 0).sum()) + (ends > 0)
     mass = float(np.log10(total + 0.1 * (round(kinds) + 1)))

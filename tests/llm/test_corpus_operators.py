@@ -271,6 +271,36 @@ def test_language_model_learns_from_every_document(spark, monkeypatch):
     assert len(words) == 5001 and times[:2].tolist() == [5000, 2]
 
 
+def test_words_of_a_text_are_found_twice_at_most(spark, monkeypatch):
+    docs = spark.createDataFrame([(i, f"w{i} common") for i in range(500)], "doc_id long, text string")
+    texts, words_of = spark.sparkContext.accumulator(0), recurrent_lm.words_of
+
+    def counted(batch, powers):
+        texts.add(batch.num_rows)
+        return words_of(batch, powers)
+
+    monkeypatch.setattr(recurrent_lm, "words_of", counted)
+    assert language_scores(docs, side=4, state=2).count() == 500
+    assert 500 < texts.value <= 1000
+
+
+def test_slopes_of_the_network_match_small_steps():
+    draw = np.random.default_rng(3)
+    network = recurrent_lm.Network.new(3, 4)
+    network = network.filled(network.flat() * 5)
+    documents = [np.append(draw.integers(1, 9, n), 0).astype(np.int32) for n in (2, 7, 4, 5, 1)]
+    (given, targets, owner, keep), = recurrent_lm.windows(documents, 3, 50)
+    learn, met, _ = recurrent_lm.slopes(network, given, targets, owner >= 0, keep, np.zeros((4, 3), np.float32))
+    for name, slope in learn.items():
+        at, step = met if name == "input" else slice(None), 0.02 / np.linalg.norm(slope)
+        sums = []
+        for sign in (1, -1):
+            parts = {k: p.copy() for k, p in network.parts.items()}
+            parts[name][at] += np.float32(sign * step) * slope
+            sums.append(recurrent_lm.score(recurrent_lm.Network(parts), documents).sum())
+        assert math.isclose((sums[0] - sums[1]) / (2 * step), (slope.astype(float) ** 2).sum(), rel_tol=0.01), name
+
+
 def test_archives_read_back(spark):
     html = ["<p>same</p>", "<p>same</p>", None, "", "<b>é</b>" * 5000, *(f"<p>{prose(i, 300)}</p>" for i in range(400))]
     pages = spark.createDataFrame([(i, f"http://x.org/ä {i}", h) for i, h in enumerate(html)], "page_id long, url string, html string")
